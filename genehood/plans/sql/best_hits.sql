@@ -1,0 +1,16 @@
+-- One best hit per gene: highest score, then lowest E-value (nulls last), then profile name.
+WITH keyed AS (
+    SELECT *,
+           regexp_extract(target_name, '^(.+)_ctg_([^_]+)_([0-9]{1,9})$', 1) || '_ctg_' ||
+           regexp_extract(target_name, '^(.+)_ctg_([^_]+)_([0-9]{1,9})$', 2) AS sample_contig,
+           CAST(regexp_extract(target_name, '^(.+)_ctg_([^_]+)_([0-9]{1,9})$', 3) AS INTEGER) AS gene_id
+    FROM gene_hits
+    WHERE regexp_full_match(target_name, '(?s)(.+)_ctg_([^_]+)_([0-9]{1,9})')
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sample_contig, gene_id
+                                 ORDER BY score_full_seq DESC NULLS LAST,
+                                          eval_full_seq ASC NULLS LAST, query_name) AS rn
+    FROM keyed
+)
+SELECT sample_contig, gene_id, query_name, score_full_seq, eval_full_seq
+FROM ranked WHERE rn = 1

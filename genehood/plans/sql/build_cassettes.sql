@@ -1,0 +1,47 @@
+-- Cassettes at gap 5 and margin 2: chains of best-hit genes with gaps <= 5, two or more genes.
+WITH keyed AS (
+    SELECT *,
+           regexp_extract(target_name, '^(.+)_ctg_([^_]+)_([0-9]{1,9})$', 1) || '_ctg_' ||
+           regexp_extract(target_name, '^(.+)_ctg_([^_]+)_([0-9]{1,9})$', 2) AS sample_contig,
+           CAST(regexp_extract(target_name, '^(.+)_ctg_([^_]+)_([0-9]{1,9})$', 3) AS INTEGER) AS gene_id
+    FROM gene_hits
+    WHERE regexp_full_match(target_name, '(?s)(.+)_ctg_([^_]+)_([0-9]{1,9})')
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sample_contig, gene_id
+                                 ORDER BY score_full_seq DESC NULLS LAST,
+                                          eval_full_seq ASC NULLS LAST, query_name) AS rn,
+           min(target_name) OVER (PARTITION BY sample_contig, gene_id) AS min_name
+    FROM keyed
+), genes AS (
+    SELECT sample_contig, gene_id, query_name, score_full_seq, eval_full_seq, min_name,
+           gene_id - lag(gene_id) OVER (PARTITION BY sample_contig ORDER BY gene_id) AS gap
+    FROM ranked WHERE rn = 1
+), chained AS (
+    SELECT *, sum(CASE WHEN gap IS NULL OR gap > 5 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY sample_contig ORDER BY gene_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain
+    FROM genes
+), cas AS (
+    SELECT sample_contig, chain,
+           arg_min(min_name, gene_id) AS full_id,
+           count(*) AS n_members,
+           list(gene_id ORDER BY gene_id) AS known_gene_ids,
+           string_agg(query_name, ',' ORDER BY query_name) AS members,
+           greatest(min(gene_id) - 2, 1) AS lo,
+           max(gene_id) + 2 AS hi,
+           map(list(gene_id), list(query_name)) AS names,
+           map(list(gene_id), list(coalesce(CAST(score_full_seq AS VARCHAR), 'nan'))) AS scores,
+           map(list(gene_id), list(coalesce(CAST(eval_full_seq AS VARCHAR), 'nan'))) AS evals
+    FROM chained GROUP BY sample_contig, chain HAVING count(*) >= 2
+)
+SELECT full_id, sample_contig, n_members, known_gene_ids,
+       list_filter(CAST(range(lo, hi + 1) AS INTEGER[]), lambda x: NOT list_contains(known_gene_ids, x)) AS unknown_gene_ids,
+       CAST(hi - lo + 1 AS INTEGER) AS span,
+       members,
+       '__' || array_to_string(list_transform(range(lo, hi + 1),
+              lambda p: '(' || coalesce(names[CAST(p AS INTEGER)], '??') || ')'), '__') || '__' AS architecture,
+       '__' || array_to_string(list_transform(range(lo, hi + 1),
+              lambda p: '(' || coalesce(scores[CAST(p AS INTEGER)], '??') || ')'), '__') || '__' AS member_scores,
+       '__' || array_to_string(list_transform(range(lo, hi + 1),
+              lambda p: '(' || coalesce(evals[CAST(p AS INTEGER)], '??') || ')'), '__') || '__' AS members_evals
+FROM cas
