@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,12 +32,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is used as it is. Only when
-    it is unset (a local session) is a fresh folder made and registered.
+    it is unset (a local session, as in tests) is a fresh folder made and registered.
     """
-    current = (spark.conf.get("spark.checkpoint.dir", None)
-               or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="genehood-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+        sc.setCheckpointDir(current)
     return current
