@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and runtime re-planning.
 DEFAULT_CONF = {
@@ -41,3 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         current = tempfile.mkdtemp(prefix="genehood-ckpt-")
         sc.setCheckpointDir(current)
     return current
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+
+    Used where a result is reused many times, must not be recomputed differently
+    (generated ids), or ends a round of an iterative job; a lost executor then only
+    repeats work since the last cut.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
