@@ -86,13 +86,14 @@ def identical_sequence_groups(proteins: DataFrame) -> DataFrame:
     ).select("rep_id", "ids", F.length("_res").alias("seq_length"))
 
 
-def fasta_lines(proteins: DataFrame, width: int = 60) -> DataFrame:
+def fasta_lines(proteins: DataFrame, width: int = 60, keys: tuple[str, ...] = ()) -> DataFrame:
     """FASTA text lines per distinct record: the header, then the sequence in
-    ``width``-letter pieces numbered from 2."""
-    recs = proteins.select("id", "description", "sequence").distinct()
-    head = recs.select("id", "description", "sequence", F.lit(1).alias("line_no"),
+    ``width``-letter pieces numbered from 2. ``keys`` (such as a list name) are kept
+    on every line, so one table can hold the files of several lists."""
+    recs = proteins.select(*keys, "id", "description", "sequence").distinct()
+    head = recs.select(*keys, "id", "description", "sequence", F.lit(1).alias("line_no"),
                        F.concat(F.lit(">"), header(F.col("id"), F.col("description"))).alias("line"))
     pieces = F.regexp_extract_all(F.col("sequence"), F.lit(f"(?s).{{1,{width}}}"), F.lit(0))
-    body = (recs.select("id", "description", "sequence", F.posexplode(pieces).alias("_i", "line"))
-                .select("id", "description", "sequence", (F.col("_i") + 2).alias("line_no"), "line"))
+    body = (recs.select(*keys, "id", "description", "sequence", F.posexplode(pieces).alias("_i", "line"))
+                .select(*keys, "id", "description", "sequence", (F.col("_i") + 2).alias("line_no"), "line"))
     return head.unionByName(body)

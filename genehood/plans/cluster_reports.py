@@ -7,9 +7,12 @@ candidate genes of the neighbourhood jobs are joined to membership by gene id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genehood.operators import cassettes as cas
 from genehood.operators import clusters, hits, proteins
+from genehood.session import cut_lineage
+from genehood.sources import sinks
 from genehood.sources.tables import read_table
 
 MIN_CLUSTER_SIZE = 10
@@ -122,3 +125,47 @@ def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.cluster_profiles(
         _members(spark, tables_dir), proteins.one_per_id(_proteins(spark, tables_dir)),
         cas.candidate_genes(details), details, MIN_CLUSTER_SIZE)
+
+
+def export_fasta_to(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the protein database as FASTA text files."""
+    sinks.write_fasta(_proteins(spark, tables_dir), f"{out_dir}/proteins_fasta")
+
+
+def pull_sequences_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the pulled records as FASTA, one ``list_name=<name>`` folder per list."""
+    pulled = pull_sequences(spark, tables_dir)
+    sinks.write_fasta(pulled, f"{out_dir}/pulled_fasta", by="list_name")
+    return pulled
+
+
+def candidate_sequences_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the candidate genes' sequences as FASTA."""
+    recs = candidate_sequences(spark, tables_dir)
+    sinks.write_fasta(recs, f"{out_dir}/candidates_fasta")
+    return recs
+
+
+def member_report_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the member report as CSV with a header, ordered by cluster and member."""
+    report = member_report(spark, tables_dir)
+    sinks.write_csv(report.orderBy("rep_id", "member_id"), f"{out_dir}/member_report")
+    return report
+
+
+def cluster_profiles_to(spark: SparkSession, tables_dir: str, membership_path: str, out_dir: str,
+                        min_size: int = MIN_CLUSTER_SIZE) -> DataFrame:
+    """The report job on a clustering saved as headerless tab-separated text.
+
+    Reads the membership file, then writes the cluster profile (largest cluster
+    first) and the member report as CSV; fields holding commas are quoted.
+    """
+    members = sinks.read_membership(spark, membership_path)
+    details = cut_lineage(_cassette_details(spark, tables_dir))
+    by_id = proteins.one_per_id(_proteins(spark, tables_dir))
+    cands = cas.candidate_genes(details)
+    profile = clusters.cluster_profiles(members, by_id, cands, details, min_size)
+    sinks.write_csv(profile.orderBy(F.desc("cluster_size"), "rep_id"), f"{out_dir}/cluster_profile")
+    report = clusters.member_report(members, by_id, cands, cas.describe_cassettes(details))
+    sinks.write_csv(report.orderBy("rep_id", "member_id"), f"{out_dir}/member_report")
+    return profile

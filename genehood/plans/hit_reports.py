@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood.operators import contigs, hits
+from genehood.sources import sinks
 from genehood.sources.tables import read_table
 
 KEY_COLUMNS = ["target_name", "query_name", "eval_full_seq", "score_full_seq", "source_file",
@@ -45,6 +46,13 @@ def best_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits.best_hits(_hits(spark, tables_dir))
 
 
+def best_hits_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the best-hit table as CSV ordered by contig and position; returns it."""
+    best = best_hits(spark, tables_dir)
+    sinks.write_best_hits(best, f"{out_dir}/best_hits")
+    return best
+
+
 def best_hits_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every profile tied at its gene's top score."""
     return hits.best_hits_with_ties(_hits(spark, tables_dir))
@@ -72,6 +80,12 @@ def deduplicate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         "target_description", "source_file", "searched_at", "loaded_at", "copies")
 
 
+def deduplicate_hits_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the de-duplicated hit table as parquet (a rerun replaces it) and read it back."""
+    deduplicate_hits(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/hits")
+    return spark.read.parquet(f"{out_dir}/hits")
+
+
 def multi_hit_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best hits on contigs with two or more hit genes."""
     return contigs.multi_hit_contigs(_genes(spark, tables_dir)).select(

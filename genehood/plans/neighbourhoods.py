@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from genehood.functions import names
 from genehood.operators import cassettes as cas
 from genehood.operators import contigs, hits
+from genehood.session import cut_lineage
+from genehood.sources import sinks
 from genehood.sources.tables import read_table
 
+CASSETTE_COLUMNS = ["full_id", "sample_contig", "n_members", "known_gene_ids", "unknown_gene_ids",
+                    "span", "members", "architecture", "member_scores", "members_evals"]
+
 
 def _genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits.gene_table(hits.keyed_hits(read_table(spark, tables_dir, "gene_hits")))
@@ -26,9 +31,22 @@ def _details(spark: SparkSession, tables_dir: str, n: int = 5, margin: int = 2)
 
 def build_cassettes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cassette table at gap 5 and margin 2, with its three position tracks."""
-    return cas.describe_cassettes(_details(spark, tables_dir)).select(
-        "full_id", "sample_contig", "n_members", "known_gene_ids", "unknown_gene_ids", "span",
-        "members", "architecture", "member_scores", "members_evals")
+    return cas.describe_cassettes(_details(spark, tables_dir)).select(*CASSETTE_COLUMNS)
+
+
+def build_cassettes_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the best-hit table (with contig bounds) and the cassette table as CSV.
+
+    The gene table feeds both files, so it is materialised once in the checkpoint
+    folder instead of re-reading every hit. Returns the cassette table read back.
+    """
+    genes = cut_lineage(_genes(spark, tables_dir))
+    sinks.write_best_hits(contigs.with_contig_bounds(genes).select(
+        "sample_contig", "gene_id", "query_name", "score_full_seq", "eval_full_seq", "hits",
+        "min_gene_for_contig", "max_gene_for_contig"), f"{out_dir}/best_hits")
+    table = cas.cassettes(genes, n=5, margin=2).select(*CASSETTE_COLUMNS)
+    sinks.write_cassettes(table, f"{out_dir}/cassettes")
+    return sinks.read_cassettes(spark, f"{out_dir}/cassettes")
 
 
 def cassettes_with_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +84,16 @@ def extract_candidate_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "unknown_gene", "cassette_representing_gene")
 
 
+def extract_candidate_genes_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the cassette table, a bare list of candidate gene ids and the two-column
+    candidate table; fails when there is no candidate gene. Returns the candidates."""
+    details = cut_lineage(_details(spark, tables_dir))
+    sinks.write_cassettes(cas.describe_cassettes(details).select(*CASSETTE_COLUMNS), f"{out_dir}/cassettes")
+    cands = cas.candidate_genes(details).select("unknown_gene", "cassette_representing_gene")
+    sinks.write_unknown_genes(cands, f"{out_dir}/unknown_gene_ids", f"{out_dir}/unknown_genes")
+    return cands
+
+
 def candidate_genes_wide_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate genes at margin 6, where cassette ranges overlap; counts the claims."""
     return cas.candidate_genes(_details(spark, tables_dir, n=5, margin=6), with_claims=True)
