@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and runtime re-planning.
@@ -44,11 +45,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+    """Checkpoint ``df`` to the shared checkpoint folder and return it with a short plan.
 
     Used where a result is reused many times, must not be recomputed differently
     (generated ids), or ends a round of an iterative job; a lost executor then only
-    repeats work since the last cut.
+    repeats work since the last cut. The rows are persisted while the checkpoint is
+    written, so the plan runs once rather than once for the count and once more for
+    the files, and the result keeps the partitioning of ``df``.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
