@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
-from genehood.plans import cluster_reports, hit_reports, neighbourhoods
+from genehood.plans import cluster_reports, families, hit_reports, neighbourhoods
 from genehood.sources import sinks
 from genehood.sources.fasta import load_fasta_folder
 
@@ -75,3 +75,25 @@ def test_cluster_profiles_to_reads_tsv_membership(spark, sf001, workdir):
     assert len(sizes) == want.count() and sizes == sorted(sizes, reverse=True)
     report = spark.read.option("header", True).csv(os.path.join(out, "member_report"))
     assert "cassette_representing_gene" in report.columns
+
+
+def test_cluster_sequences_to_writes_tsv_and_representatives(spark, sf001, workdir):
+    membership = families.cluster_sequences_to(spark, sf001, workdir)
+    want = spark_rows(membership.select("rep_id", "member_id"))[1]
+    back = sinks.read_membership(spark, os.path.join(workdir, "clusters_tsv"))
+    assert diff(spark_rows(back)[1], want) == ([], [])
+    reps = {r.id for r in load_fasta_folder(spark, os.path.join(workdir, "representatives_fasta"))
+            .select("id").collect()}
+    assert reps == {rep for rep, _ in want}
+
+
+def test_two_stage_clusters_to_writes_mapping_and_membership(spark, sf001, workdir):
+    final = families.two_stage_clusters_to(spark, sf001, workdir)
+    mapping = spark.read.option("header", True).csv(os.path.join(workdir, "stage1_mapping"))
+    ids = spark.read.parquet(os.path.join(sf001, "protein_seqs.parquet")).filter(
+        F.regexp_replace("sequence", r"\*$", "") != "").select("id").distinct()
+    assert mapping.select("member_id").distinct().count() == ids.count() == mapping.count()
+    back = sinks.read_membership(spark, os.path.join(workdir, "clusters_tsv"))
+    assert diff(spark_rows(back)[1], spark_rows(final.select("rep_id", "member_id"))[1]) == ([], [])
+    absorbed = sum(r.absorbed for r in final.collect())
+    assert absorbed == mapping.count()
