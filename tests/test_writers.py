@@ -11,6 +11,7 @@ from compare import diff, spark_rows
 from genehood.plans import cluster_reports, families, hit_reports, neighbourhoods
 from genehood.sources import sinks
 from genehood.sources.fasta import load_fasta_folder
+from jobs import job
 
 
 def _part_lines(folder: str) -> list[str]:
@@ -97,3 +98,26 @@ def test_two_stage_clusters_to_writes_mapping_and_membership(spark, sf001, workd
     assert diff(spark_rows(back)[1], spark_rows(final.select("rep_id", "member_id"))[1]) == ([], [])
     absorbed = sum(r.absorbed for r in final.collect())
     assert absorbed == mapping.count()
+
+
+def test_reload_cassettes_equals_build_cassettes(spark, sf001):
+    back = job("reload_cassettes")(spark, sf001)
+    want = neighbourhoods.build_cassettes(spark, sf001).select(*back.columns)
+    assert [f.dataType.simpleString() for f in back.schema] == [f.dataType.simpleString() for f in want.schema]
+    assert diff(spark_rows(back)[1], spark_rows(want)[1]) == ([], [])
+
+
+def test_discover_families_reports_candidate_clusters(spark, sf001, workdir):
+    profile = families.discover_families_to(spark, sf001, workdir)
+    rows = profile.collect()
+    cands = {r.unknown_gene for r in neighbourhoods.extract_candidate_genes(spark, sf001).collect()}
+    assert rows, "expected at least one family"
+    assert all(r.rep_id in cands and r.cluster_size >= families.DISCOVERY_MIN_CLUSTER for r in rows)
+    report = spark.read.option("header", True).option("multiLine", True).csv(
+        os.path.join(workdir, "member_report"))
+    members = report.collect()
+    assert {r.member_id for r in members} <= cands
+    sizes = {}
+    for r in members:
+        sizes[r.rep_id] = sizes.get(r.rep_id, 0) + 1
+    assert all(sizes.get(r.rep_id) == r.cluster_size for r in rows)
