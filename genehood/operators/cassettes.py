@@ -86,15 +86,16 @@ def cassette_details(genes: DataFrame, n: int = 5, margin: int | None = None,
 
     Columns: ``sample_contig``, ``full_id``, ``first_gene``, ``last_gene``,
     ``n_members``, ``known_gene_ids``, ``member_names`` (sorted), ``slots``
-    (map of position to best profile, score text and E-value text), ``lo``, ``hi``.
+    (map of position to best profile, score and E-value), ``lo``, ``hi``. Numbers stay
+    numbers here; only the drawn tracks render them as text.
     """
     if margin is None:
         margin = n // 2
     if margin < 0:
         raise ValueError("margin must be >= 0")
     slot = F.struct(F.col("query_name").alias("query_name"),
-                    py_float_text(F.col("score_full_seq"), "nan").alias("score"),
-                    py_float_text(F.col("eval_full_seq"), "nan").alias("evalue"))
+                    F.col("score_full_seq").alias("score"),
+                    F.col("eval_full_seq").alias("evalue"))
     chained = chain_genes(genes, n, block)
     cas = (chained.groupBy("sample_contig", "chain_start").agg(
                 F.count(F.lit(1)).alias("n_members"),
@@ -110,11 +111,13 @@ def cassette_details(genes: DataFrame, n: int = 5, margin: int | None = None,
                .withColumn("hi", F.col("last_gene") + F.lit(margin)))
 
 
-def _track(positions, slots, field: str):
+def _track(positions, slots, cell):
+    """``__(a)__(b)__`` over ``positions``: ``cell`` of each hit gene's slot, ``??`` elsewhere."""
     cells = F.transform(
         positions,
         lambda p: F.concat(F.lit("("),
-                           F.coalesce(F.try_element_at(slots, p)[field], F.lit("??")),
+                           F.when(F.try_element_at(slots, p).isNull(), F.lit("??"))
+                            .otherwise(cell(F.try_element_at(slots, p))),
                            F.lit(")")))
     return F.concat(F.lit("__"), F.array_join(cells, "__"), F.lit("__"))
 
@@ -128,9 +131,12 @@ def describe_cassettes(details: DataFrame) -> DataFrame:
                     F.array_except("_positions", "known_gene_ids").alias("unknown_gene_ids"),
                     (F.col("hi") - F.col("lo") + 1).alias("span"),
                     F.array_join("member_names", ",").alias("members"),
-                    _track(F.col("_positions"), F.col("slots"), "query_name").alias("architecture"),
-                    _track(F.col("_positions"), F.col("slots"), "score").alias("member_scores"),
-                    _track(F.col("_positions"), F.col("slots"), "evalue").alias("members_evals")))
+                    _track(F.col("_positions"), F.col("slots"),
+                           lambda e: e["query_name"]).alias("architecture"),
+                    _track(F.col("_positions"), F.col("slots"),
+                           lambda e: py_float_text(e["score"], "nan")).alias("member_scores"),
+                    _track(F.col("_positions"), F.col("slots"),
+                           lambda e: py_float_text(e["evalue"], "nan")).alias("members_evals")))
 
 
 def cassettes(genes: DataFrame, n: int = 5, margin: int | None = None,
