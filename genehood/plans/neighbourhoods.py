@@ -15,6 +15,7 @@ from genehood.operators import cassettes as cas
 from genehood.operators import contigs, hits
 from genehood.session import cut_lineage
 from genehood.sources import sinks
+from genehood.sources.hit_text import load_hit_folder
 from genehood.sources.tables import read_table
 
 CASSETTE_COLUMNS = ["full_id", "sample_contig", "n_members", "known_gene_ids", "unknown_gene_ids",
@@ -94,6 +95,23 @@ def extract_candidate_genes_to(spark: SparkSession, tables_dir: str, out_dir: st
     return cands
 
 
+def candidate_genes_from_files(spark: SparkSession, hit_folder: str, out_dir: str, n: int = 5,
+                               suffix: str = "tbl") -> DataFrame:
+    """From a folder of ``*.{suffix}`` search output files to the candidate genes.
+
+    Writes the per-file load report, the cassette table, the bare id list and the
+    candidate table into ``out_dir``; fails when no file matches or no candidate is
+    found. Returns the candidates.
+    """
+    loaded, report = load_hit_folder(spark, hit_folder, suffix)
+    sinks.write_csv(report.orderBy("file_name"), f"{out_dir}/file_report")
+    details = cut_lineage(cas.cassette_details(hits.gene_table(hits.keyed_hits(loaded)), n=n, margin=n // 2))
+    sinks.write_cassettes(cas.describe_cassettes(details).select(*CASSETTE_COLUMNS), f"{out_dir}/cassettes")
+    cands = cas.candidate_genes(details).select("unknown_gene", "cassette_representing_gene")
+    sinks.write_unknown_genes(cands, f"{out_dir}/unknown_gene_ids", f"{out_dir}/unknown_genes")
+    return cands
+
+
 def candidate_genes_wide_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate genes at margin 6, where cassette ranges overlap; counts the claims."""
     return cas.candidate_genes(_details(spark, tables_dir, n=5, margin=6), with_claims=True)
