@@ -31,14 +31,17 @@ def carry_forward_max(df: DataFrame, key: str, pos: str, value: str, out: str,
                    .drop("_blk", "_local", "_carry"))
 
 
-def parse_fasta_lines(lines: DataFrame) -> DataFrame:
+def parse_fasta_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """``(file_name, line_no, line)`` rows to FASTA records keyed by file and header line.
 
     A trailing carriage return is dropped from every line; lines before a file's
-    first header are ignored; a record may have no sequence lines.
+    first header are ignored; a record may have no sequence lines. With
+    ``deduplicate``, copies of a (file, line number) are read once; lines read from
+    files are unique already.
     """
-    clean = (lines.dropDuplicates(["file_name", "line_no"])
-                  .withColumn("line", F.regexp_replace("line", "\r$", ""))
+    if deduplicate:
+        lines = lines.dropDuplicates(["file_name", "line_no"])
+    clean = (lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
                   .withColumn("_hdr", F.when(F.col("line").startswith(">"), F.col("line_no"))))
     owned = carry_forward_max(clean, "file_name", "line_no", "_hdr", "header_line")
     owned = owned.filter(F.col("header_line").isNotNull())
@@ -60,4 +63,4 @@ def parse_fasta_lines(lines: DataFrame) -> DataFrame:
 
 def load_fasta_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Parse every FASTA file under ``path`` (optionally matching ``glob``)."""
-    return parse_fasta_lines(read_text_lines(spark, path, glob=glob))
+    return parse_fasta_lines(read_text_lines(spark, path, glob=glob), deduplicate=False)

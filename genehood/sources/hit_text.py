@@ -69,13 +69,17 @@ def file_report(classified: DataFrame, suffix: str = ".tbl") -> DataFrame:
     return per_file.withColumn("status", status)
 
 
-def parse_hit_lines(lines: DataFrame, suffix: str = ".tbl") -> tuple[DataFrame, DataFrame]:
+def parse_hit_lines(lines: DataFrame, suffix: str = ".tbl",
+                    deduplicate: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed hits of the unbroken ``suffix`` files, and the per-file report.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line``; repeated deliveries of the
-    same (file, line number) are read once.
+    ``lines`` has ``file_name``, ``line_no`` and ``line``; with ``deduplicate``,
+    repeated deliveries of the same (file, line number) are read once. Lines read
+    from files are unique already, and skipping that step saves a shuffle of all text.
     """
-    classified = classify_lines(lines.dropDuplicates(["file_name", "line_no"]))
+    if deduplicate:
+        lines = lines.dropDuplicates(["file_name", "line_no"])
+    classified = classify_lines(lines)
     report = file_report(classified, suffix)
     loaded = report.filter(F.col("status") == "loaded").select("file_name")
     hits = (classified.filter(F.col("kind") == "data")
@@ -89,4 +93,4 @@ def load_hit_folder(spark: SparkSession, path: str, suffix: str = "tbl") -> tupl
     lines = read_text_lines(spark, path, glob=f"*.{suffix}")
     if lines.select("file_name").limit(1).count() == 0:
         raise FileNotFoundError(f"no *.{suffix} file under {path}")
-    return parse_hit_lines(lines, "." + suffix)
+    return parse_hit_lines(lines, "." + suffix, deduplicate=False)
