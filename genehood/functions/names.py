@@ -52,13 +52,27 @@ def sample_of_contig(sample_contig: Column) -> Column:
     return F.regexp_extract(sample_contig, r"(?s)^(.*)_ctg_[^_]*\z", 1)
 
 
+def _fitting_parts(name: Column) -> tuple[Column, Column, Column]:
+    """``(sample_contig, contig token, gene token)`` of a name known to fit the pattern.
+
+    Contig and gene tokens hold no ``_``, so once the pattern has matched they are the
+    last two ``_``-separated parts, and the contig key is the name less its last part.
+    Plain substring cuts replace three more regular-expression matches per row.
+    """
+    gene = F.substring_index(name, "_", -1)
+    contig = F.substring_index(F.substring_index(name, "_", -2), "_", 1)
+    sample_contig = F.left(name, F.length(name) - F.length(gene) - 1)
+    return sample_contig, contig, gene
+
+
 def with_gene_keys(df: DataFrame, name_col: str = "target_name") -> DataFrame:
     """Keep rows whose name fits and add ``sample_contig``, ``contig_id`` and ``gene_id``."""
     name = F.col(name_col)
+    sample_contig, contig, gene = _fitting_parts(name)
     return (df.filter(name_fits(name))
-              .withColumn("sample_contig", sample_contig_of(name))
-              .withColumn("contig_id", contig_token(name))
-              .withColumn("gene_id", gene_id_of(name)))
+              .withColumn("sample_contig", sample_contig)
+              .withColumn("contig_id", contig)
+              .withColumn("gene_id", gene.cast("int")))
 
 
 def rejection_reason(name: Column) -> Column:
