@@ -29,7 +29,10 @@ HIT_SCHEMA = ", ".join(
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Split each line and flag it: ``kind`` is comment, blank or data; ``bad`` marks
     data lines with too few fields or a field that is not a number of its type."""
-    text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    # Only leading blanks are cut here: an unanchored trailing-blank pattern is retried
+    # from every position of each padded run of blanks. Trailing blanks end up in the
+    # description (trimmed there) or as an empty last token, which fails the checks.
+    text = F.regexp_replace(F.col("line"), r"^\s+", "")
     parts = F.split(text, r"\s+", 19)
     kind = (F.when(F.col("line").startswith("#"), F.lit("comment"))
              .when(text == "", F.lit("blank"))
@@ -51,7 +54,7 @@ def typed_fields(parts: Column) -> list[Column]:
     cols = [F.get(parts, i).alias(name) for i, name in enumerate(STRING_FIELDS)]
     cols += [F.get(parts, 4 + i).try_cast("double").alias(name) for i, name in enumerate(DOUBLE_FIELDS)]
     cols += [F.get(parts, 11 + i).try_cast("int").alias(name) for i, name in enumerate(INT_FIELDS)]
-    desc = F.coalesce(F.regexp_replace(F.get(parts, 18), r"\s+", " "), F.lit(""))
+    desc = F.coalesce(F.trim(F.regexp_replace(F.get(parts, 18), r"\s+", " ")), F.lit(""))
     cols.append(desc.alias("target_description"))
     return cols
 
