@@ -37,9 +37,11 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None,
     splits = splits.withColumn(
         "_offset", F.coalesce(F.sum("_lines").over(per_file.rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)))
+    # the relative name is worked out once per split, not once per line
     prefix = F.regexp_replace(F.col("_path"), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
-    return (raw.join(splits.select("_path", "_split", "_first_seq", "_offset"), ["_path", "_split"])
-               .select(prefix.alias("file_name"),
+    splits = splits.select("_path", "_split", "_first_seq", "_offset", prefix.alias("file_name"))
+    return (raw.join(splits, ["_path", "_split"])
+               .select("file_name",
                        (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).cast("int").alias("line_no"),
                        "line"))
 
