@@ -14,6 +14,9 @@ from pyspark.sql.window import Window
 from genehood.sources.text_lines import read_text_lines
 
 LINE_BLOCK = 65536
+# the characters a regular expression's \s matches: blank, tab, newline, vertical
+# tab, form feed and carriage return
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def carry_forward_max(df: DataFrame, key: str, pos: str, value: str, out: str,
@@ -55,7 +58,7 @@ def parse_fasta_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     return (headers.join(body, ["file_name", "header_line"], "left")
                    .select("file_name", F.col("header_line").cast("int").alias("header_line"),
                            F.regexp_extract(F.col("_text"), r"^(\S*)", 1).alias("id"),
-                           F.regexp_replace(first_ws, r"^\s+|\s+$", "").alias("description"),
+                           F.btrim(first_ws, F.lit(WHITESPACE)).alias("description"),
                            F.coalesce(seq, F.lit("")).alias("sequence"))
                    .withColumn("seq_length", F.length("sequence"))
                    .select("file_name", "header_line", "id", "description", "seq_length", "sequence"))
