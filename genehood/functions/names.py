@@ -48,8 +48,13 @@ def gene_id_of(name: Column) -> Column:
 
 
 def sample_of_contig(sample_contig: Column) -> Column:
-    """Sample part of a ``sample_contig`` key: the text before its last ``_ctg_``."""
-    return F.regexp_extract(sample_contig, r"(?s)^(.*)_ctg_[^_]*\z", 1)
+    """Sample part of a ``sample_contig`` key made by :func:`with_gene_keys`.
+
+    The key ends in ``_ctg_`` and a contig token without ``_``, so the sample is the
+    key less its last ``_``-separated part and the five letters of ``_ctg_``.
+    """
+    tail = F.substring_index(sample_contig, "_", -1)
+    return F.left(sample_contig, F.length(sample_contig) - F.length(tail) - 5)
 
 
 def _fitting_parts(name: Column) -> tuple[Column, Column, Column]:
