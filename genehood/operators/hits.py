@@ -180,7 +180,7 @@ def approx_score_quantiles(hits: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def top_samples_per_profile(hits: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` samples where each profile was hit most often (a top-k report)."""
-    keyed = keyed_hits(hits).withColumn("sample", names.sample_of(F.col("target_name")))
+    keyed = keyed_hits(hits).withColumn("sample", names.sample_of_contig(F.col("sample_contig")))
     counts = keyed.groupBy("query_name", "sample").agg(F.count(F.lit(1)).alias("hits"))
     w = Window.partitionBy("query_name").orderBy(F.desc("hits"), F.asc("sample"))
     return (counts.withColumn("rank", F.row_number().over(w))
