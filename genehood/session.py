@@ -37,11 +37,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     it is unset (a local session, as in tests) is a fresh folder made and registered.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered
+    current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="genehood-ckpt-")
-        sc.setCheckpointDir(current)
-    return current
+    sc.setCheckpointDir(current)
+    return sc.getCheckpointDir() or current
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
