@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genehood.llm import packing, sharding, token_files
+from genehood.llm import packing, sharding, token_files, word_repeats
 from genehood.llm.storage import scratch_path
 from genehood.llm.tokens import tokenizer_json
 from genehood.sources.tables import read_table
@@ -35,3 +35,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.assign_shards(documents(spark, tables_dir), dimensions, 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents without passages of 35 words that occur more than once."""
+    return word_repeats.kept_word_digests(documents(spark, tables_dir), 35)

@@ -150,11 +150,20 @@ class Words:
         return np.diff(self.first)
 
 
-def sliding(values: np.ndarray, width: int, best=np.minimum) -> np.ndarray:
-    """``best`` over every ``width`` neighbours, by the first of them."""
-    out, have = values, 1
+def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` neighbours is, the leftmost of equal ones."""
+    at, have = np.arange(len(values)), 1
     while have < width:
         step = min(have, width - have)
-        out = best(out[:len(out) - step], out[step:])
+        left, right = values[:len(values) - step], values[step:]
+        less = right < left
+        values, at = np.where(less, right, left), np.where(less, at[step:], at[:len(at) - step])
         have += step
-    return out
+    return at
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All numbers ``start[i] .. start[i] + size[i] - 1``, one range after the other."""
+    ends = np.cumsum(size)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.repeat(start - ends + size, size) + np.arange(total)
