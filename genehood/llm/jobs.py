@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genehood.llm import packing, sharding, token_files, word_repeats
+from genehood.llm import decontamination, packing, sharding, token_files, word_repeats
 from genehood.llm.storage import scratch_path
 from genehood.llm.tokens import tokenizer_json
 from genehood.sources.tables import read_table
@@ -40,3 +40,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of all documents without passages of 35 words that occur more than once."""
     return word_repeats.kept_word_digests(documents(spark, tables_dir), 35)
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents inside passages of 10 words that a benchmark item holds too."""
+    return decontamination.benchmark_hits(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), 10)

@@ -65,3 +65,8 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> D
 def text_or_empty(column: str = "text") -> Column:
     """The text, empty where it is null."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def row_key() -> Column:
+    """Names a document row; only rows equal in ``doc_id`` and ``text`` share it."""
+    return F.xxhash64("doc_id", "text").alias("row_key")

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import stored
+from genehood.llm.storage import row_key, stored
 from genehood.llm.text_arrays import (Words, prefix_sums, range_hashes, ranges, slices, sliding_argmin,
                                       window_hashes)
 
@@ -28,11 +28,6 @@ WIDTH = 35
 SEED = 10
 
 
-def row_key() -> Column:
-    """Names a document row; only rows equal in id and text share it."""
-    return F.xxhash64("doc_id", "text").alias("row_key")
-
-
 def edge_starts(first: np.ndarray, width: int, n: int) -> np.ndarray:
     """Which of ``n`` units start an edge that ends in the same text."""
     lengths = np.diff(first)
@@ -112,7 +107,9 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED) -> Dat
     overlap. Rows without any are missing.
     """
     everywhere = corpus_paths(docs, width, seed)
-    shared = everywhere.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("seed")
+    # stored first, so that the joins below can split a seed or an edge with very many rows
+    shared = stored(everywhere.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("seed"),
+                    "seeds")
     near = stored(everywhere.join(shared, "seed", "left_semi").drop("seed"), "paths")
     # any occurrence can stand for its path: the smallest row key, then its first place there
     known = near.groupBy("path", "edges").agg(F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"))
@@ -121,9 +118,9 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED) -> Dat
                          .agg(F.min("start").alias("start"), F.first("copies").alias("copies")))
     edges = stored(single_edges(docs, one_of_each, width), "edges")
     place = F.xxhash64("row_key", "start")
-    repeated = edges.groupBy("edge").agg(
+    repeated = stored(edges.groupBy("edge").agg(
         F.max("copies").alias("_copies"), F.min(place).alias("_a"), F.max(place).alias("_b")).filter(
-        (F.col("_copies") > 1) | (F.col("_a") != F.col("_b"))).select("edge")
+        (F.col("_copies") > 1) | (F.col("_a") != F.col("_b"))).select("edge"), "repeated")
     branching = edges.filter("copies = 1").join(repeated, "edge", "left_semi")
     spans = (marked.filter("copies > 1").select("row_key", "start", (F.col("start") + F.col("edges") + width - 1).alias("end"))
                    .unionByName(branching.select("row_key", "start", (F.col("start") + width).alias("end"))))
