@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genehood.llm import decontamination, packing, sharding, token_files, word_repeats
+from genehood.llm import decontamination, near_duplicates, packing, sharding, token_files, word_repeats
 from genehood.llm.storage import scratch_path
 from genehood.llm.tokens import tokenizer_json
 from genehood.sources.tables import read_table
@@ -45,3 +45,9 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of all documents inside passages of 10 words that a benchmark item holds too."""
     return decontamination.benchmark_hits(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), 10)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word runs are at least 80% alike."""
+    groups = near_duplicates.near_duplicate_groups(documents(spark, tables_dir), 4, 80)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
