@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genehood.llm import decontamination, near_duplicates, packing, sharding, token_files, word_repeats
+from genehood.llm import (decontamination, fingerprints, near_duplicates, packing, sharding, token_files, toxicity,
+                          word_repeats)
 from genehood.llm.storage import scratch_path
 from genehood.llm.tokens import tokenizer_json
 from genehood.sources.tables import read_table
@@ -51,3 +52,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word runs are at least 80% alike."""
     groups = near_duplicates.near_duplicate_groups(documents(spark, tables_dir), 4, 80)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def phrase_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and their likeness after an edit of a third of the text."""
+    return fingerprints.fingerprint_robustness(documents(spark, tables_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from the labelled ones."""
+    return toxicity.toxicity_scores(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
