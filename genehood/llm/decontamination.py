@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import row_key, stored
+from genehood.llm.storage import KEY, keyed, row_key, stored
 from genehood.llm.text_arrays import ALPHANUMERIC, LOWER_CASE, Words, ranges, slices
 
 SEGMENT_BYTES = 4 << 20
@@ -174,3 +174,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Da
         "row_key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.sha2(F.coalesce("items", F.lit("")), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+    """``docs``, whatever its other columns, without the rows that hold a benchmark passage."""
+    found = benchmark_hits(docs, benchmark, width).filter("contaminated").select(F.col("row_key").alias(KEY))
+    return keyed(docs).join(found, KEY, "left_anti").select(*docs.columns)

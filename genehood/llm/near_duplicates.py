@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import row_key, stored
+from genehood.llm.storage import KEY, keyed, row_key, stored
 from genehood.llm.text_arrays import LOWER_CASE, NOT_BLANK, Words, mix, prefix_sums, range_hashes, ranges, slices
 from genehood.operators.graph import connected_components
 
@@ -47,8 +47,8 @@ def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 def signatures(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Circulant MinHash signatures, one column for each (non-empty) set."""
     scattered, out = mix(hashes + _SHIFT), np.empty((size, len(starts)), np.uint64)
-    for k in range(size):
-        shifted = scattered + np.uint64(k) * _SHIFT
+    for k, shift in enumerate(np.arange(size, dtype=np.uint64) * _SHIFT):
+        shifted = scattered + shift
         shifted ^= shifted >> np.uint64(32)
         shifted *= np.uint64(0xFF51AFD7ED558CCD)
         out[k] = np.minimum.reduceat(shifted, starts)
@@ -159,4 +159,4 @@ def without_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int =
     empty = groups.filter("n_shingles = 0").select("row_key")
     first = groups.filter("n_shingles > 0 and kept").groupBy("component_id").agg(F.min("row_key").alias("row_key"))
     kept = empty.unionByName(first.select("row_key")).distinct()
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").drop("row_key")
+    return keyed(docs).join(kept.toDF(KEY), KEY, "left_semi").select(*docs.columns)

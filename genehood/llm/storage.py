@@ -67,6 +67,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+KEY = "__row_key"
+
+
 def row_key() -> Column:
     """Names a document row; only rows equal in ``doc_id`` and ``text`` share it."""
     return F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with its :func:`row_key` in a column that no table has, ``KEY``."""
+    return docs.withColumn(KEY, row_key())

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genehood.llm.storage import stored
@@ -26,6 +26,7 @@ from genehood.llm.text_arrays import ALPHANUMERIC, LOWER_CASE, Words, slices
 
 MOST_LABELLED = 8000  # rows that the model is fitted on; more are left out by a hash of doc_id
 MOST_TERMS = 3000
+MOST_KNOWN = 1_000_000
 STEMS = range(3, 9)
 WINDOW = 10
 END = ""  # where a trie node keeps the weight of the word that ends there
@@ -166,16 +167,35 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return w
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``.
+@dataclass
+class Scorer:
+    """Scores the ``text`` column of Arrow batches."""
+
+    lexicon: Lexicon
+    model: np.ndarray
 
-    ``docs``: ``doc_id``, ``text``; ``labels``: ``doc_id``, ``toxic`` (0 or 1). Rows whose
-    checksum of ``doc_id`` is divisible by ``folds`` are held out from learning. Null and
-    empty texts are scored like texts without a match. With no usable labels, all scores
-    are 0.5 or less. At most ``MOST_LABELLED`` labelled rows are learned from.
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        known: dict[int, float] = {}
+        for batch in slices(batches, "text"):
+            if len(known) > MOST_KNOWN:
+                known.clear()
+            sums = context_sums(batch.column("text"), self.lexicon, known)
+            yield batch, 1 / (1 + np.exp(-np.clip(sums @ self.model[:4] + self.model[4], -30, 30)))
+
+
+def held_out(folds: int) -> Column:
+    """Whether a row is kept from learning: by a checksum of its ``doc_id``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
+
+
+def learn(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Scorer:
+    """A scorer fitted on the labelled documents that are not held out.
+
+    ``labels``: ``doc_id`` and ``toxic`` (0 or 1; other rows are left out). At most
+    ``MOST_LABELLED`` labelled rows are used. Without any, all scores are 0.5.
     """
-    out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
-    used = (labels.filter(~out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    used = (labels.filter(~held_out(folds) & F.col("toxic").isin(0, 1))
+                  .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED))
     labelled = stored(docs.select("doc_id", "text").join(used, "doc_id").select("text", "toxic"), "labelled")
     lexicon = learn_lexicon(labelled)
@@ -187,18 +207,33 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataF
             yield pa.RecordBatch.from_arrays([*map(pa.array, sums.T), batch.column("toxic")], [*"abcd", "toxic"])
 
     seen = np.array(labelled.mapInArrow(features, "a double, b double, c double, d double, toxic int").collect(), float)
-    model = fit_logistic(seen[:, :4], seen[:, 4]) if len(seen) else np.zeros(5)
+    return Scorer(lexicon, fit_logistic(seen[:, :4], seen[:, 4]) if len(seen) else np.zeros(5))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``.
+
+    ``docs``: ``doc_id`` and ``text``; other columns are ignored. Learns as :func:`learn`
+    says. Null and empty texts are scored like texts without a match.
+    """
+    scorer = learn(docs, labels, folds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, float] = {}
-        for batch in slices(batches, "text"):
-            if len(known) > 1_000_000:
-                known.clear()
-            sums = context_sums(batch.column("text"), lexicon, known)
-            scores = 1 / (1 + np.exp(-np.clip(sums @ model[:4] + model[4], -30, 30)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(scores)],
-                                             [*(c for c in batch.schema.names if c != "text"), "score"])
+        for batch, scores in scorer(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(scores)],
+                                             ["doc_id", "held_out", "score"])
 
-    return docs.select("doc_id", F.coalesce(out, F.lit(False)).alias("held_out"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), held_out(folds).alias("held_out"), "text").mapInArrow(
         score, "doc_id long, held_out boolean, score double").withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """``docs``, whatever its other columns, without the texts scored 0.5 or more."""
+    scorer = learn(docs, labels, folds)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in scorer(batches):
+            yield batch.filter(pa.array(scores < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import row_key, stored
+from genehood.llm.storage import KEY, keyed, row_key, stored
 from genehood.llm.text_arrays import (Words, prefix_sums, range_hashes, ranges, slices, sliding_argmin,
                                       window_hashes)
 
 WIDTH = 35
 SEED = 10
+SPANS = "__spans"
 
 
 def edge_starts(first: np.ndarray, width: int, n: int) -> np.ndarray:
@@ -176,7 +177,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"))
-            gone = covered(words, batch.column("spans"))
+            gone = covered(words, batch.column(SPANS))
             after = np.append(words.start[1:], len(words.data))
             last = words.first[1:][words.counts() > 0] - 1  # of each text
             after[last] = words.at[1:][words.counts() > 0]
@@ -187,7 +188,8 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             texts = pa.array([body[a:b].decode() for a, b in zip(ends[:-1], ends[1:])], pa.string())
             texts = pa.compute.if_else(batch.column("text").is_null(), pa.scalar(None, pa.string()), texts)
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", texts).drop_columns(["row_key", "spans"])
+            yield batch.set_column(at, "text", texts).select(docs_columns)
 
-    joined = docs.withColumn("row_key", row_key()).join(repeated_spans(docs, width), "row_key", "left")
-    return joined.mapInArrow(cut, docs.schema)
+    docs_columns = docs.columns
+    spans = repeated_spans(docs, width).toDF(KEY, SPANS)
+    return keyed(docs).join(spans, KEY, "left").mapInArrow(cut, docs.schema)
