@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import KEY, keyed, row_key, stored
+from genehood.llm.storage import KEY, in_arrow, keyed, row_key, stored
 from genehood.llm.text_arrays import ALPHANUMERIC, LOWER_CASE, Words, ranges, slices
 
 SEGMENT_BYTES = 4 << 20
@@ -46,8 +46,8 @@ def positional_index(docs: DataFrame) -> DataFrame:
                  pa.array([np.cumsum(counts).astype("<u4").tobytes()]), pa.array([positions.tobytes()])],
                 ["row_keys", "doc_ids", "first", "terms", "ends", "positions"])
 
-    return docs.select(row_key(), F.col("doc_id").cast("long"), "text").mapInArrow(
-        build, "row_keys array<long>, doc_ids array<long>, first array<long>, "
+    return docs.select(row_key(), F.col("doc_id").cast("long"), "text").transform(
+        in_arrow, build, "row_keys array<long>, doc_ids array<long>, first array<long>, "
                "terms binary, ends binary, positions binary")
 
 
@@ -128,8 +128,8 @@ def search(index: DataFrame, items: list[tuple[str, str]], width: int, slack: in
                         [pa.array(keys[text]), pa.array(start), pa.array(start + width_here),
                          pa.array(names[some.item[which]], pa.string())], ["row_key", "start", "end", "item_id"])
 
-    return index.select("row_keys", "first", "terms", "ends", "positions").mapInArrow(
-        look_up, "row_key long, start long, end long, item_id string")
+    return index.select("row_keys", "first", "terms", "ends", "positions").transform(
+        in_arrow, look_up, "row_key long, start long, end long, item_id string")
 
 
 def query_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genehood.llm.near_duplicates import signatures
-from genehood.llm.storage import range_bounds, row_key, shuffle_width
+from genehood.llm.storage import in_arrow, range_bounds, row_key, shuffle_width
 from genehood.llm.text_arrays import prefix_sums, range_hashes, slices
 
 PLACES = 64
@@ -133,5 +133,5 @@ def fingerprint_robustness(docs: DataFrame) -> DataFrame:
 
     return (sent.select("doc_id", "row_key", "text", "_at.*").repartitionById(width, F.col("id_range"))
                 .sortWithinPartitions("guest", F.desc("doc_id"), F.desc("row_key")).select("doc_id", "text", "guest")
-                .mapInArrow(follow, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                .transform(in_arrow, follow, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                     "edited_fingerprint string, near_edited double, near_next double"))

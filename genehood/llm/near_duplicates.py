@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import KEY, keyed, row_key, stored
+from genehood.llm.storage import KEY, in_arrow, keyed, row_key, stored
 from genehood.llm.text_arrays import LOWER_CASE, NOT_BLANK, Words, mix, prefix_sums, range_hashes, ranges, slices
 from genehood.operators.graph import connected_components
 
@@ -79,8 +79,8 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                  pa.array(keys, mask=sizes == 0), pa.ListArray.from_arrays(ends, bands.ravel().view(np.int64))],
                 ["row_key", "doc_id", "n_shingles", "set_key", "bands"])
 
-    return docs.select(row_key(), F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "row_key long, doc_id long, n_shingles long, set_key long, bands array<long>")
+    return docs.select(row_key(), F.col("doc_id").cast("long"), "text").transform(
+        in_arrow, sketch, "row_key long, doc_id long, n_shingles long, set_key long, bands array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -96,8 +96,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             yield batch.filter(pa.array(100 * both >= percent * union)).select(["a", "b"])
 
     side = [texts.select(F.col("set_key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-    return pairs.join(side[0], "a").join(side[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare, "a long, b long")
+    return pairs.join(side[0], "a").join(side[1], "b").select("a", "b", "text_a", "text_b").transform(
+        in_arrow, compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = 80) -> DataFrame:

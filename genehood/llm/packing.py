@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import numbered, stored
+from genehood.llm.storage import in_arrow, numbered, stored
 from genehood.llm.text_arrays import slices
 from genehood.llm.token_files import END_ID
 from genehood.llm.tokens import SLICE_BYTES, Encoder
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, most: int, keep_ids: bool
             yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_arrow, cut, schema)
 
 
 def _tighter_pair(left: np.ndarray, over: int, room: int) -> tuple[int, int] | None:

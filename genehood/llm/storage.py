@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genehood.session import checkpoint_dir
 
+ARROW_BYTES = 4 << 20
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared checkpoint folder."""
@@ -27,6 +31,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` with batches bounded by bytes, since 10,000 texts may be very long.
+
+    The bound is a setting of the session; a smaller one that is set already stays.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(df.sparkSession.conf.get(setting)) > ARROW_BYTES:
+        df.sparkSession.conf.set(setting, ARROW_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

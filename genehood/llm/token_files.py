@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import range_bounds, shuffle_width
+from genehood.llm.storage import in_arrow, range_bounds, shuffle_width
 from genehood.llm.text_arrays import slices
 from genehood.llm.tokens import SLICE_BYTES, Encoder
 
@@ -109,8 +109,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str) -> None:
                 [pa.array(ranges, pa.int32()), names, pa.array(np.diff(at) + 1), pa.array(codes, pa.binary())],
                 ["id_range", "doc_id", "n_tokens", "codes"])
 
-    coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "id_range int, doc_id long, n_tokens long, codes binary")
+    coded = docs.select(F.col("doc_id").cast("long"), "text").transform(
+        in_arrow, encode, "id_range int, doc_id long, n_tokens long, codes binary")
     (coded.repartitionById(width, F.col("id_range"))
           .sortWithinPartitions("doc_id", "n_tokens", "codes")
           .write.option("compression", "none").parquet(path))
@@ -129,8 +129,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ["id_range", "doc_id", "n_tokens", "ids_crc32"])
 
     files = spark.read.parquet(path)
-    read = files.select("id_range", "doc_id", "codes").mapInArrow(
-        check, "id_range int, doc_id long, n_tokens long, ids_crc32 long")
+    read = files.select("id_range", "doc_id", "codes").transform(
+        in_arrow, check, "id_range int, doc_id long, n_tokens long, ids_crc32 long")
     # the lengths stored beside the codes give the starts of whole ranges
     earlier = W.orderBy("id_range").rowsBetween(W.unboundedPreceding, -1)
     ranges = files.groupBy("id_range").agg(F.sum("n_tokens").alias("_n")).select(

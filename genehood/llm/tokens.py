@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from genehood.llm.text_arrays import Words, hashes_of_spans
 
-SLICE_BYTES = 4 << 20
-_MOST_KNOWN = 3_000_000
+SLICE_BYTES = 2 << 20
+_MOST_KNOWN = 1_000_000
 _AT_ONCE = 256
 # UTF-8 forms of the white space outside ASCII.
 _WIDE_BLANKS = [chr(c).encode() for c in

@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import stored
+from genehood.llm.storage import in_arrow, stored
 from genehood.llm.text_arrays import ALPHANUMERIC, LOWER_CASE, Words, slices
 
 MOST_LABELLED = 8000  # rows that the model is fitted on; more are left out by a hash of doc_id
 MOST_TERMS = 3000
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 200_000
 STEMS = range(3, 9)
 WINDOW = 10
 END = ""  # where a trie node keeps the weight of the word that ends there
@@ -39,10 +39,10 @@ def word_terms(word: str) -> list[str]:
 
 @dataclass
 class Lexicon:
-    """Term weights, the trie of whole words, and hashes of the words of clean texts."""
+    """Term weights, the trie of whole words, and sorted hashes of the words of clean texts."""
 
     weights: dict[str, float]
-    clean: frozenset[int]
+    clean: np.ndarray
     trie: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -75,9 +75,9 @@ class Lexicon:
                     states.append((after, row))
         return best
 
-    def weight(self, word: str, key: int) -> float:
+    def weight(self, word: str, is_clean: bool) -> float:
         found = max([self.weights.get(term, 0.0) for term in word_terms(word)])
-        return found if found or key in self.clean else self.misspelled(word) / 2
+        return found if found or is_clean else self.misspelled(word) / 2
 
 
 def count_terms(labelled: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def count_terms(labelled: DataFrame) -> DataFrame:
                 [pa.array(terms, pa.string()), *(pa.array([by[k][t] for t in terms], pa.int64()) for k in (1, 0))],
                 ["term", "toxic", "clean"])
 
-    return labelled.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long").groupBy(
+    return labelled.select("text", "toxic").transform(in_arrow, count, "term string, toxic long, clean long").groupBy(
         "term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
@@ -119,8 +119,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
                   .filter((F.col("evidence") > tried) & (F.col("odds") > 2))
                   .orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).collect())
     used = terms.filter("clean > 0").filter(F.col("term").endswith("$")).select(F.expr("substr(term, 1, length(term) - 1)"))
-    words = [r[0] for r in used.collect()]  # of at most MOST_LABELLED texts
-    return Lexicon({r["term"]: r["odds"] for r in found}, frozenset(Words(pa.array(words, pa.string())).hash.tolist()))
+    words = Words(used.toArrow().column(0))  # of at most MOST_LABELLED texts
+    return Lexicon({r["term"]: r["odds"] for r in found}, np.unique(words.hash))
 
 
 def context_sums(texts: pa.Array, lexicon: Lexicon, known: dict[int, float]) -> np.ndarray:
@@ -130,11 +130,12 @@ def context_sums(texts: pa.Array, lexicon: Lexicon, known: dict[int, float]) ->
     different, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
     raw = LOWER_CASE[words.data].tobytes()
     weights = np.zeros(len(different))
+    clean = np.isin(different, lexicon.clean, assume_unique=True)
     for i, key in enumerate(different.tolist()):
         weight = known.get(key)
         if weight is None:
             at = first[i]
-            weight = known[key] = lexicon.weight(raw[words.start[at]:words.end[at]].decode(), key)
+            weight = known[key] = lexicon.weight(raw[words.start[at]:words.end[at]].decode(), clean[i]) or 0.0
         weights[i] = weight
     own = weights[which] if len(which) else np.zeros(0)
     marks = np.concatenate([[0], np.cumsum(words.data == 0x22)])
@@ -206,7 +207,7 @@ def learn(docs: DataFrame, labels: DataFrame, folds: int = 5) -> Scorer:
             sums = context_sums(batch.column("text"), lexicon, known)
             yield pa.RecordBatch.from_arrays([*map(pa.array, sums.T), batch.column("toxic")], [*"abcd", "toxic"])
 
-    seen = np.array(labelled.mapInArrow(features, "a double, b double, c double, d double, toxic int").collect(), float)
+    seen = np.array(labelled.transform(in_arrow, features, "a double, b double, c double, d double, toxic int").collect(), float)
     return Scorer(lexicon, fit_logistic(seen[:, :4], seen[:, 4]) if len(seen) else np.zeros(5))
 
 
@@ -223,8 +224,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataF
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(scores)],
                                              ["doc_id", "held_out", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), held_out(folds).alias("held_out"), "text").mapInArrow(
-        score, "doc_id long, held_out boolean, score double").withColumn(
+    return docs.select(F.col("doc_id").cast("long"), held_out(folds).alias("held_out"), "text").transform(
+        in_arrow, score, "doc_id long, held_out boolean, score double").withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -236,4 +237,4 @@ def without_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
         for batch, scores in scorer(batches):
             yield batch.filter(pa.array(scores < 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.transform(in_arrow, keep, docs.schema)

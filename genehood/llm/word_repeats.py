@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import KEY, keyed, row_key, stored
+from genehood.llm.storage import KEY, in_arrow, keyed, row_key, stored
 from genehood.llm.text_arrays import (Words, prefix_sums, range_hashes, ranges, slices, sliding_argmin,
                                       window_hashes)
 
@@ -75,8 +75,8 @@ def corpus_paths(docs: DataFrame, width: int, seed: int) -> DataFrame:
                  pa.array(found["start"], pa.int32()), pa.array(found["edges"], pa.int32())],
                 ["seed", "path", "row_key", "start", "edges"])
 
-    return docs.select(row_key(), "text").mapInArrow(
-        find, "seed long, path long, row_key long, start int, edges int")
+    return docs.select(row_key(), "text").transform(
+        in_arrow, find, "seed long, path long, row_key long, start int, edges int")
 
 
 def single_edges(docs: DataFrame, one_of_each: DataFrame, width: int) -> DataFrame:
@@ -97,8 +97,8 @@ def single_edges(docs: DataFrame, one_of_each: DataFrame, width: int) -> DataFra
                  pa.array(at - np.repeat(words.first[row], n), pa.int32()), pa.array(np.repeat(copies, n))],
                 ["edge", "row_key", "start", "copies"])
 
-    return docs.select(row_key(), "text").join(wanted, "row_key").mapInArrow(
-        spell, "edge long, row_key long, start int, copies long")
+    return docs.select(row_key(), "text").join(wanted, "row_key").transform(
+        in_arrow, spell, "edge long, row_key long, start int, copies long")
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED) -> DataFrame:
@@ -163,8 +163,8 @@ def kept_word_digests(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                  pa.array([hashlib.sha256(body[a:max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:])])],
                 ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return docs.select("doc_id", row_key(), "text").join(repeated_spans(docs, width), "row_key", "left").mapInArrow(
-        digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return docs.select("doc_id", row_key(), "text").join(repeated_spans(docs, width), "row_key", "left").transform(
+        in_arrow, digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -192,4 +192,4 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     docs_columns = docs.columns
     spans = repeated_spans(docs, width).toDF(KEY, SPANS)
-    return keyed(docs).join(spans, KEY, "left").mapInArrow(cut, docs.schema)
+    return keyed(docs).join(spans, KEY, "left").transform(in_arrow, cut, docs.schema)
