@@ -34,10 +34,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def in_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with batches bounded by bytes, since 10,000 texts may be very long.
 
-    The bound is a setting of the session; a smaller one that is set already stays.
+    The bound is a setting of the session; one that differs from Spark's default stays.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(df.sparkSession.conf.get(setting)) > ARROW_BYTES:
+    if df.sparkSession.conf.get(setting) == "67108864b":
         df.sparkSession.conf.set(setting, ARROW_BYTES)
     return df.mapInArrow(function, schema)
 
