@@ -20,6 +20,12 @@ def _linked_to_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(smallest, "u")
 
 
+def _small_stars(down: DataFrame) -> DataFrame:
+    """Edges from larger to smaller nodes, rewired to each node's smallest neighbour."""
+    to_smallest = _linked_to_smallest(down).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+    return cut_lineage(to_smallest.filter("u <> v").distinct())
+
+
 def _state(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
     return row["n"], row["h"]
@@ -31,16 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may have any ordered type. Loops and repeated edges do no harm; nodes
     without an edge to another node are left out.
     """
-    stars = cut_lineage(edges.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-                             .distinct())
+    down = edges.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    stars = _small_stars(cut_lineage(down))
     before = _state(stars)
     while True:
         both = stars.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         large = _linked_to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = cut_lineage(large)
-        small = _linked_to_smallest(large)
-        stars = cut_lineage(small.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
-                                 .filter("u <> v").distinct())
+        stars = _small_stars(large)
         now = _state(stars)
         if now == before:
             return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
