@@ -112,10 +112,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = 80
     sets = stored(rows.filter("set_key is not null").groupBy("set_key").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "sets")
     members = sets.select("set_key", "n", F.explode("bands").alias("band"))
-    hubs = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("set_key", "n")).alias("hub"))
-                         .filter("size > 1").select("band", F.col("hub.set_key").alias("hub"), F.col("hub.n").alias("hub_n")),
-                  "hubs")
-    crowded = stored(members.join(hubs, "band"), "bands")
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = stored(members.join(stored(sizes, "sizes"), "band"), "shared")
+    # the least edited of many copies meets most others, so it links most of them as a hub
+    central = shared.groupBy("set_key").agg(F.sum("size").alias("meets"))
+    rank = F.struct("meets", "set_key", "n")
+    hubs = shared.join(central, "set_key").groupBy("band").agg(F.max(rank).alias("hub")).select(
+        "band", F.col("hub.set_key").alias("hub"), F.col("hub.n").alias("hub_n"))
+    crowded = stored(shared.drop("size").join(stored(hubs, "hubs"), "band"), "bands")
 
     def may_link(a: str, b: str) -> Column:  # the smaller set can't be too small
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
