@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genehood.llm import (decontamination, fingerprints, near_duplicates, packing, sharding, token_files, toxicity,
-                          word_repeats)
+from genehood.llm import (decontamination, fingerprints, near_duplicates, packing, sharding, suffix_repeats, token_files,
+                          toxicity, word_repeats)
 from genehood.llm.storage import scratch_path
 from genehood.llm.tokens import tokenizer_json
 from genehood.sources.tables import read_table
@@ -62,3 +62,8 @@ def phrase_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity scores of all documents, learned from the labelled ones."""
     return toxicity.toxicity_scores(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def texts_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents without strings of 200 bytes that occur more than once."""
+    return suffix_repeats.kept_byte_digests(documents(spark, tables_dir), 200)

@@ -13,7 +13,7 @@ the graph, are paths resolved to single edges, one occurrence of each different
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +63,18 @@ def paths(hashes: np.ndarray, first: np.ndarray, width: int, seed: int) -> dict[
             "path": range_hashes(sums, begin, end + width - 1).view(np.int64)}
 
 
-def corpus_paths(docs: DataFrame, width: int, seed: int) -> DataFrame:
+def word_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and where each text's begin (and the end)."""
+    words = Words(texts)
+    return words.hash, words.first
+
+
+def corpus_paths(docs: DataFrame, width: int, seed: int, units: Callable = word_units) -> DataFrame:
     """The paths of all documents: ``seed``, ``path``, ``row_key``, ``start``, ``edges``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = Words(batch.column("text"))
-            found = paths(words.hash, words.first, width, seed)
+            found = paths(*units(batch.column("text")), width, seed)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found["seed"]), pa.array(found["path"]), batch.column("row_key").take(pa.array(found["text"])),
                  pa.array(found["start"], pa.int32()), pa.array(found["edges"], pa.int32())],
@@ -79,6 +84,21 @@ def corpus_paths(docs: DataFrame, width: int, seed: int) -> DataFrame:
         in_arrow, find, "seed long, path long, row_key long, start int, edges int")
 
 
+def compacted_paths(everywhere: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All paths whose seed is found elsewhere too, with the number of their ``copies``; and
+    one occurrence of each different path."""
+    # stored first, so that the joins below can split a seed or an edge with very many rows
+    shared = stored(everywhere.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("seed"),
+                    "seeds")
+    near = stored(everywhere.join(shared, "seed", "left_semi"), "paths")
+    # any occurrence can stand for its path: the smallest row key, then its first place there
+    known = near.groupBy("path", "edges").agg(F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"))
+    marked = stored(near.join(known.select("path", "copies", F.col("row_key").alias("_one")), "path"), "compacted")
+    one_of_each = (marked.filter(F.col("row_key") == F.col("_one")).groupBy("seed", "path", "row_key", "edges")
+                         .agg(F.min("start").alias("start"), F.first("copies").alias("copies")))
+    return marked, one_of_each
+
+
 def single_edges(docs: DataFrame, one_of_each: DataFrame, width: int) -> DataFrame:
     """The edges of some paths (``row_key``, ``start``, ``edges``, ``copies``): ``edge`` (the
     hash of its words), ``row_key``, ``start`` and the path's ``copies``."""
@@ -107,16 +127,7 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED) -> Dat
     Returns ``row_key`` and ``spans``, an array of ``start`` and ``end`` in words; spans may
     overlap. Rows without any are missing.
     """
-    everywhere = corpus_paths(docs, width, seed)
-    # stored first, so that the joins below can split a seed or an edge with very many rows
-    shared = stored(everywhere.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("seed"),
-                    "seeds")
-    near = stored(everywhere.join(shared, "seed", "left_semi").drop("seed"), "paths")
-    # any occurrence can stand for its path: the smallest row key, then its first place there
-    known = near.groupBy("path", "edges").agg(F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"))
-    marked = stored(near.join(known.select("path", "copies", F.col("row_key").alias("_one")), "path"), "compacted")
-    one_of_each = (marked.filter(F.col("row_key") == F.col("_one")).groupBy("path", "row_key", "edges")
-                         .agg(F.min("start").alias("start"), F.first("copies").alias("copies")))
+    marked, one_of_each = compacted_paths(corpus_paths(docs, width, seed))
     edges = stored(single_edges(docs, one_of_each, width), "edges")
     place = F.xxhash64("row_key", "start")
     repeated = stored(edges.groupBy("edge").agg(
