@@ -34,7 +34,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is used as it is. Only when
-    it is unset (a local session, as in tests) is a fresh folder made and registered.
+    it is unset in a local session, as in tests, is a fresh folder made and registered.
     """
     sc = spark.sparkContext
     registered = sc.getCheckpointDir()
@@ -42,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return registered
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="genehood-ckpt-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current

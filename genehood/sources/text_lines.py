@@ -8,7 +8,7 @@ never read by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,7 +26,7 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None,
     root = path.rstrip("/")
     raw = (reader.text(root)
                  .select(F.col("value").alias("line"),
-                         F.col("_metadata.file_path").alias("_path"),
+                         _decoded(F.col("_metadata.file_path")).alias("_path"),
                          F.col("_metadata.file_block_start").alias("_split"))
                  .withColumn("_seq", F.monotonically_increasing_id()))
     # place of a line within its split: its id less the split's first id in this task
@@ -46,6 +46,11 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None,
                        "line"))
 
 
+def _decoded(uri: Column) -> Column:
+    """The path that a file's URI stands for; a plus sign is one, not a blank."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _escape(text: str) -> str:
     out = []
     for ch in text:
