@@ -7,13 +7,17 @@ candidates, and each link is confirmed on the full sets.
 
 Documents with equal sets are one node. Within a band, members are first compared with
 one of them, the hub, which settles groups of copies without forming all their pairs.
-Members that are then still in another component than most of their band are compared
-with every member outside their own component, so no candidate pair is left out.
+Members that are then still in another component than most of their band meet every
+member outside their own component. Parity bits of both sets give a lower bound on how
+many shingles only one of them has; pairs that this bound rules out need no comparison,
+and no link is lost by it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ from genehood.operators.graph import connected_components
 WORDS = 5
 # A pair at similarity 0.8 misses all bands once in 40,000 pairs.
 BANDS, ROWS = 20, 4
+# 64-bit words of parity bits for each set; more rule out more pairs of long documents.
+PARITY = 16
 _SHIFT = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -55,9 +61,27 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def parities(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls on each of some bits."""
+    sizes = np.diff(first)
+    place = mix(hashes ^ _SHIFT) % np.uint64(64 * PARITY)
+    word = np.repeat(np.arange(len(sizes)) * PARITY, sizes) + (place >> np.uint64(6)).astype(np.int64)
+    out = np.zeros(len(sizes) * PARITY, np.uint64)
+    np.bitwise_xor.at(out, word, np.uint64(1) << (place & np.uint64(63)))
+    return out
+
+
+def may_be_alike(n_a: str, n_b: str, parity_a: str, parity_b: str, percent: int) -> Column:
+    """False only for sets that can't share ``percent`` of their union: every bit in which
+    their parities differ stands for at least one shingle that only one of them has."""
+    apart = reduce(add, (F.bit_count(F.col(parity_a)[i].bitwiseXOR(F.col(parity_b)[i])) for i in range(PARITY)))
+    both = F.col(n_a) + F.col(n_b)
+    return (both - apart) * (100 + percent) >= both * (2 * percent)
+
+
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``row_key``, ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``bands``;
-    the last two are null for documents without words."""
+    """``row_key``, ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``bands`` and
+    ``parity``; for documents without words ``set_key`` is null, ``bands`` empty and ``parity`` 0."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -74,13 +98,15 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                         own = mix(own ^ signature[band * ROWS + row])
                     bands[:, band] = own
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
+            parity = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * PARITY,
+                                              parities(hashes, first).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_key"), batch.column("doc_id"), pa.array(sizes),
-                 pa.array(keys, mask=sizes == 0), pa.ListArray.from_arrays(ends, bands.ravel().view(np.int64))],
-                ["row_key", "doc_id", "n_shingles", "set_key", "bands"])
+                [batch.column("row_key"), batch.column("doc_id"), pa.array(sizes), pa.array(keys, mask=sizes == 0),
+                 pa.ListArray.from_arrays(ends, bands.ravel().view(np.int64)), parity],
+                ["row_key", "doc_id", "n_shingles", "set_key", "bands", "parity"])
 
     return docs.select(row_key(), F.col("doc_id").cast("long"), "text").transform(
-        in_arrow, sketch, "row_key long, doc_id long, n_shingles long, set_key long, bands array<long>")
+        in_arrow, sketch, "row_key long, doc_id long, n_shingles long, set_key long, bands array<long>, parity array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -110,7 +136,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = 80
     """
     rows = stored(sketches(docs, words), "sketches")
     sets = stored(rows.filter("set_key is not null").groupBy("set_key").agg(
-        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "sets")
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.first("parity").alias("parity")), "sets")
     members = sets.select("set_key", "n", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     shared = stored(members.join(stored(sizes, "sizes"), "band"), "shared")
@@ -137,11 +164,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = 80
     mixed = stored(placed.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b"),
                                               F.mode("component", True).alias("most"))
                          .filter("_a <> _b").select("band", "most"), "mixed")
-    open_ = stored(placed.join(mixed, "band"), "open")
-    one = open_.filter("component <> most").select(
-        "band", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("in_a"))
-    other = open_.select("band", F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("in_b"))
+    open_ = stored(placed.join(mixed, "band").join(sets.select("set_key", "parity"), "set_key"), "open")
+    one, other = (open_.filter(side).select("band", F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"),
+                                            F.col("component").alias(f"in_{x}"), F.col("parity").alias(f"parity_{x}"))
+                  for x, side in (("a", "component <> most"), ("b", "true")))
     rest = (one.join(other, "band").filter("in_a <> in_b").filter(may_link("n_a", "n_b"))
+               .filter(may_be_alike("n_a", "n_b", "parity_a", "parity_b", percent))
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                .join(pairs, ["a", "b"], "left_anti"))
     more = stored(confirmed(rest, texts, words, percent), "more")

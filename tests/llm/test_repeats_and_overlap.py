@@ -89,6 +89,24 @@ def test_near_duplicates(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 7, 9]
 
 
+def test_parity_bound_keeps_every_alike_pair(spark):
+    pick, pairs = np.random.default_rng(5), []
+    for size in (1, 2, 10, 300, 5_000):
+        for change in (0, 0.05, 0.11, 0.12, 0.5, 1):
+            one = pick.integers(0, 1 << 63, size).astype(np.uint64)
+            other = one[int(size * change):]
+            new = pick.integers(0, 1 << 63, size - len(other)).astype(np.uint64)
+            sets = [one, np.concatenate([other, new])]
+            union = 2 * size - len(other)
+            bits = near_duplicates.parities(np.concatenate(sets), np.array([0, size, 2 * size])).view(np.int64)
+            a, b = bits.reshape(2, near_duplicates.PARITY).tolist()
+            pairs.append((size, size, a, b, 100 * len(other) >= 80 * union))
+    rows = spark.createDataFrame(pairs, "n long, m long, a array<long>, b array<long>, alike boolean")
+    found = rows.select("n", "alike", near_duplicates.may_be_alike("n", "m", "a", "b", 80).alias("may")).collect()
+    assert all(r.may for r in found if r.alike)
+    assert not any(r.may for r in found[5::6] if r.n <= 300)  # nothing in common
+
+
 def test_benchmark_overlap(spark):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota kappa lambda"
     docs = spark.createDataFrame([(1, "x " + item.upper() + " y", 1), (2, "alpha beta gamma", 1), (3, "so: tiny-item!", 1),
