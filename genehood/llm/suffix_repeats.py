@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,47 +27,57 @@ from genehood.llm.word_repeats import compacted_paths, corpus_paths
 
 WIDTH = 200
 SEED = 64
-_BLOCK = 1 << 20
+_BLOCK = 1 << 16  # bytes; small enough for a processor's cache
 
 
-def _names(*keys: np.ndarray) -> tuple[np.ndarray, int]:
-    """Ranks of the rows of some columns from 1, equal for equal rows, and the highest."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
-    names = np.empty(len(order), np.int64)
-    names[order] = np.cumsum(new) + 1
-    return names, int(new.sum()) + 1
+def _names(key: np.ndarray) -> np.ndarray:
+    """Ranks of some numbers from 1, equal for equal numbers."""
+    order = np.argsort(key)
+    ordered = key[order]
+    names = np.empty(len(key), np.int64)
+    names[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]])[:len(key)])
+    return names
+
+
+def _packed(span: int, *columns: np.ndarray) -> np.ndarray:
+    """One number for each row of columns of numbers under ``span``, in the order of the rows."""
+    key, size = columns[0], span
+    for column in columns[1:]:
+        if size * span >= 1 << 63:
+            key, size = _names(key), len(key) + 1
+        key, size = key * span + column, size * span
+    return key
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes of ``text`` (positive numbers) in ascending order."""
+    """The starts of the suffixes of ``text`` (numbers from 1 to 2**31) in ascending order."""
     n = len(text)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), np.int64)
     padded = np.concatenate([text.astype(np.int64), np.zeros(3, np.int64)])
+    span = max(n + 3, int(padded.max()) + 1)
     # with n at 1 modulo 3, an empty suffix keeps the two samples apart
-    one, two = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
-    sample = np.concatenate([one, two])
-    names, highest = _names(padded[sample], padded[sample + 1], padded[sample + 2])
-    rank = np.zeros(n + 3, np.int64)
-    if highest < len(sample):
+    sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
+    names = _names(_packed(span, padded[sample], padded[sample + 1], padded[sample + 2]))
+    if names.max() < len(sample):
         order = suffix_array(names)
-        rank[sample[order]] = np.arange(1, len(sample) + 1)
     else:
-        rank[sample] = names
-    sample = sample[np.argsort(rank[sample])]
+        order = np.empty(len(sample), np.int64)
+        order[names - 1] = np.arange(len(sample))
+    sample = sample[order]
+    rank = np.zeros(n + 3, np.int64)
+    rank[sample] = np.arange(1, len(sample) + 1)
     sample = sample[sample < n]
     zero = np.arange(0, n, 3)
-    zero = zero[np.lexsort((rank[zero + 1], padded[zero]))]
+    by_one = _packed(span, padded[zero], rank[zero + 1])
+    order = np.argsort(by_one)
+    zero, by_one = zero[order], by_one[order]
     # a suffix of the rest meets each kind of sample at a place where both ranks are known
-    span = np.int64(n + 3)
     one, two = sample[sample % 3 == 1], sample[sample % 3 == 2]
-    before = np.searchsorted(padded[one] * span + rank[one + 1], padded[zero] * span + rank[zero + 1])
-    pair, _ = _names(np.concatenate([padded[two], padded[zero]]), np.concatenate([padded[two + 1], padded[zero + 1]]),
-                     np.concatenate([rank[two + 2], rank[zero + 2]]))
-    before += np.searchsorted(pair[:len(two)], pair[len(two):])
+    before = np.searchsorted(_packed(span, padded[one], rank[one + 1]), by_one)
+    both = np.concatenate([two, zero])
+    by_two = _packed(span, padded[both], padded[both + 1], rank[both + 2])
+    before += np.searchsorted(by_two[:len(two)], by_two[len(two):])
     out = np.empty(n, np.int64)
     at = before + np.arange(len(zero))
     rest = np.ones(n, bool)
@@ -136,20 +147,23 @@ def branching_spans(found: DataFrame, width: int) -> DataFrame:
              pa.array(start[last] + base + width, pa.int32())], ["row_key", "start", "end"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = [], 0
+        held, last = [], None
         for batch in batches:  # sorted by seed; a block ends between two seeds
-            block.append(batch)
-            size += batch.column("body").nbytes
-            if size >= _BLOCK:
-                table = pa.Table.from_batches(block)
-                seeds = table.column("seed").to_numpy()
-                cut = int(np.searchsorted(seeds, seeds[-1]))
-                if cut:
-                    yield spans(table.slice(0, cut))
-                    block = table.slice(cut).combine_chunks().to_batches()
-                    size = sum(b.column("body").nbytes for b in block)
-        if block:
-            yield spans(pa.Table.from_batches(block))
+            held.append(batch)
+            before, last = last, batch.column("seed")[-1]
+            if last == before:
+                continue
+            table = pa.Table.from_batches(held)
+            seeds = table.column("seed").to_numpy()
+            first = np.concatenate([[0], np.flatnonzero(seeds[1:] != seeds[:-1]) + 1])
+            sizes = pc.binary_length(table.column("body")).to_numpy()
+            block = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[first] // _BLOCK
+            cuts = [0, *first[1:][block[1:] != block[:-1]]]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                yield spans(table.slice(start, end - start))
+            held = table.slice(cuts[-1]).to_batches()
+        if held:
+            yield spans(pa.Table.from_batches(held))
 
     return found.repartition("seed").sortWithinPartitions("seed").transform(
         in_arrow, search, "row_key long, start int, end int")
@@ -158,7 +172,11 @@ def branching_spans(found: DataFrame, width: int) -> DataFrame:
 def repeated_byte_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED) -> DataFrame:
     """``row_key`` and ``spans`` (``start``, ``end`` in bytes, may overlap) of repeated strings."""
     marked, one_of_each = compacted_paths(corpus_paths(docs, width, seed, byte_units))
-    branching = branching_spans(passages(docs, one_of_each, width), width)
+    different = stored(one_of_each, "different")
+    # a seed with one path, or with copied paths only, leaves nothing to find
+    branches = different.groupBy("seed").agg(F.count(F.lit(1)).alias("_n"), F.min("copies").alias("_least")).filter(
+        "_n > 1 and _least = 1").select("seed")
+    branching = branching_spans(passages(docs, different.join(branches, "seed", "left_semi"), width), width)
     whole = marked.filter("copies > 1").select(
         "row_key", "start", (F.col("start") + F.col("edges") + width - 1).alias("end"))
     return whole.unionByName(branching).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
