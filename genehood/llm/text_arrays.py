@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # the arrays made from a slice fit a processor's cache
 _HASH_BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BASE_INV = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -151,15 +151,17 @@ class Words:
 
 
 def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
-    """Where the smallest of every ``width`` neighbours is, the leftmost of equal ones."""
-    at, have = np.arange(len(values)), 1
+    """Where the smallest hash of every ``width`` neighbours is, the leftmost of equal ones.
+
+    Hashes are compared by their upper 32 bits; the lower ones carry the places.
+    """
+    low = np.uint64(0xFFFFFFFF)
+    best, have = (values & ~low) | np.arange(len(values), dtype=np.uint64), 1
     while have < width:
         step = min(have, width - have)
-        left, right = values[:len(values) - step], values[step:]
-        less = right < left
-        values, at = np.where(less, right, left), np.where(less, at[step:], at[:len(at) - step])
+        best = np.minimum(best[:len(best) - step], best[step:])
         have += step
-    return at
+    return (best & low).astype(np.int64)
 
 
 def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
