@@ -145,8 +145,8 @@ def cassettes(genes: DataFrame, n: int = 5, margin: int | None = None,
     return describe_cassettes(cassette_details(genes, n, margin, block))
 
 
-def clamp_to_contig_end(details: DataFrame, last_genes: DataFrame) -> DataFrame:
-    """Stop each cassette's right margin at its contig's last gene.
+def clamp_margins(details: DataFrame, last_genes: DataFrame) -> DataFrame:
+    """Cassette details whose right margin stops at the contig's last gene, and ``clamped``.
 
     ``last_genes`` has ``sample_contig`` and ``last_gene`` (from the protein
     database). ``hi`` never drops below the highest known gene; contigs without a
@@ -154,11 +154,16 @@ def clamp_to_contig_end(details: DataFrame, last_genes: DataFrame) -> DataFrame:
     """
     ends = last_genes.select("sample_contig", F.col("last_gene").alias("_contig_end"))
     clamped_hi = F.greatest(F.least(F.col("hi"), F.col("_contig_end")), F.col("last_gene"))
-    out = (details.join(ends, "sample_contig", "left")
-                  .withColumn("_new_hi", F.coalesce(clamped_hi, F.col("hi")))
-                  .withColumn("clamped", F.col("_new_hi") != F.col("hi"))
-                  .withColumn("hi", F.col("_new_hi")))
-    return out.select(
+    return (details.join(ends, "sample_contig", "left")
+                   .withColumn("_new_hi", F.when(F.col("_contig_end").isNull(), F.col("hi")).otherwise(clamped_hi))
+                   .withColumn("clamped", F.col("_new_hi") != F.col("hi"))
+                   .withColumn("hi", F.col("_new_hi"))
+                   .drop("_new_hi", "_contig_end"))
+
+
+def clamp_to_contig_end(details: DataFrame, last_genes: DataFrame) -> DataFrame:
+    """The positions of each cassette after :func:`clamp_margins`."""
+    return clamp_margins(details, last_genes).select(
         "full_id", "sample_contig", "known_gene_ids",
         F.array_except(F.sequence(F.col("lo"), F.col("hi")), F.col("known_gene_ids")).alias("unknown_gene_ids"),
         (F.col("hi") - F.col("lo") + 1).alias("span"), "clamped")

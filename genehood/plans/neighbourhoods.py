@@ -7,13 +7,15 @@ later step works on one row per gene or per cassette.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood.functions import names
 from genehood.operators import cassettes as cas
 from genehood.operators import contigs, hits
-from genehood.session import cut_lineage
+from genehood.session import checkpoint_dir, cut_lineage
 from genehood.sources import sinks
 from genehood.sources.hit_text import load_hit_folder
 from genehood.sources.tables import read_table
@@ -63,6 +65,22 @@ def clamped_cassettes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cas.clamp_to_contig_end(_details(spark, tables_dir), ends)
 
 
+def clamped_candidate_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate genes that exist: none lies past the last gene of its contig.
+
+    Covers the long contigs' hits and proteins too. The bare id list and the candidate
+    table are written to the shared checkpoint folder.
+    """
+    found = read_table(spark, tables_dir, "gene_hits").unionByName(read_table(spark, tables_dir, "long_hits"))
+    proteins = read_table(spark, tables_dir, "protein_seqs").unionByName(read_table(spark, tables_dir, "long_proteins"))
+    details = cas.cassette_details(hits.gene_table(hits.keyed_hits(found)), n=5, margin=2)
+    clamped = cas.clamp_margins(details, contigs.contig_last_gene(proteins))
+    cands = cut_lineage(cas.candidate_genes(clamped).select("unknown_gene", "cassette_representing_gene", "gene_id"))
+    target = f"{checkpoint_dir(spark).rstrip('/')}/candidates-{uuid.uuid4().hex}"
+    sinks.write_unknown_genes(cands, f"{target}/unknown_gene_ids", f"{target}/unknown_genes")
+    return cands
+
+
 def assign_cassettes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hit gene with its cassette (null when lonely) and the gap before it."""
     return cas.assign_cassettes(_genes(spark, tables_dir), n=5).select(

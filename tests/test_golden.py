@@ -71,6 +71,16 @@ def test_candidate_genes(genes):
     assert found["B_ctg_1_00009"] == "B_ctg_1_00010"
 
 
+def test_candidate_genes_stop_at_the_contig_end(spark, genes):
+    details = cas.cassette_details(genes, n=5, margin=2)
+    ends = spark.createDataFrame([("A_ctg_1", 22), ("B_ctg_1", 9)], "sample_contig string, last_gene int")
+    every = {r.unknown_gene for r in cas.candidate_genes(details).collect()}
+    kept = {r.unknown_gene for r in cas.candidate_genes(cas.clamp_margins(details, ends)).collect()}
+    # the second contig's last protein lies before its hits, so only the right margin goes
+    assert every - kept == {"A_ctg_1_00023", "B_ctg_1_00012", "B_ctg_1_00013"}
+    assert kept < every
+
+
 def test_wide_margin_shared_gene_goes_to_first_cassette(genes):
     details = cas.cassette_details(genes, n=5, margin=6)
     rows = {r.unknown_gene: r for r in cas.candidate_genes(details, with_claims=True).collect()}
