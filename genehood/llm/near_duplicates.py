@@ -188,7 +188,13 @@ def without_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int =
     """``docs`` with one document of each near-duplicate group, the one with the smallest
     ``doc_id``; of repeated rows one is kept. Documents without words all stay."""
     groups = near_duplicate_groups(docs, words, percent)
-    empty = groups.filter("n_shingles = 0").select("row_key")
     first = groups.filter("n_shingles > 0 and kept").groupBy("component_id").agg(F.min("row_key").alias("row_key"))
-    kept = empty.unionByName(first.select("row_key")).distinct()
-    return keyed(docs).join(kept.toDF(KEY), KEY, "left_semi").select(*docs.columns)
+    copies = groups.groupBy("row_key").agg(F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n"))
+    empty = copies.filter("n = 0").select("row_key", F.lit(False).alias("repeated"))
+    kept = stored(empty.unionByName(copies.join(first, "row_key").select(
+        "row_key", (F.col("copies") > 1).alias("repeated"))), "kept").withColumnRenamed("row_key", KEY)
+    # a key names all copies of its row; only those few keys need their rows compared
+    repeated = stored(kept.filter("repeated").select(KEY), "repeated")
+    once = keyed(docs).join(kept.filter("not repeated"), KEY, "left_semi")
+    one_of_each = keyed(docs).join(repeated, KEY, "left_semi").dropDuplicates([KEY])
+    return once.unionByName(one_of_each).select(*docs.columns)

@@ -8,7 +8,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from genehood.llm import decontamination, fingerprints, near_duplicates, suffix_repeats, toxicity, word_repeats
+from genehood.llm.tokens import Encoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, spans int, row_key string, score string"
 
@@ -89,6 +91,19 @@ def test_near_duplicates(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 7, 9]
 
 
+def test_a_repeated_row_is_packed_once_and_whole(spark, workdir):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text, len(text)), (1, text, len(text)), (2, "something else", 14), (3, "", 0), (3, "", 0)]
+    tables = {"documents": (rows, "doc_id long, text string, n_chars long"), "labels": ([(2, 0)], "doc_id long, toxic int"),
+              "benchmark": ([("b", "no such words")], "item_id string, text string")}
+    for name, (content, schema) in tables.items():
+        spark.createDataFrame(content, schema).write.parquet(f"{workdir}/{name}.parquet")
+    encoder = Encoder(tokenizer_json("byte_bpe_50k.json")).tokenizer
+    got = sorted((r.doc_id, encoder.decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()))
+                 for r in corpus_pipeline.run(spark, workdir).collect())
+    assert got == [(1, text), (2, "something else"), (3, ""), (3, "")]
+
+
 def test_parity_bound_keeps_every_alike_pair(spark):
     pick, pairs = np.random.default_rng(5), []
     for size in (1, 2, 10, 300, 5_000):
