@@ -130,9 +130,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = 80
     """The component of each document under links of at least ``percent`` similarity.
 
     ``docs``: ``doc_id`` and ``text``; other columns are ignored. Returns one row for each:
-    ``row_key``, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the
-    component) and ``kept``. Documents with fewer words than a shingle have one shingle;
-    those without words are linked with nothing. Repeated rows are in one component.
+    ``row_key``, ``doc_id``, ``n_shingles``, ``component`` (a key of its own for each
+    component, null without words), ``component_id`` (the component's smallest ``doc_id``,
+    which others share if ids are null or reused) and ``kept``. Documents with fewer words
+    than a shingle have one shingle; those without words are linked with nothing. Repeated
+    rows are in one component.
     """
     rows = stored(sketches(docs, words), "sketches")
     sets = stored(rows.filter("set_key is not null").groupBy("set_key").agg(
@@ -180,19 +182,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = 80
         "component", F.coalesce("component", "set_key"))
     smallest = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
-        "row_key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
+        "row_key", "doc_id", "n_shingles", "component",
+        F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest
-    ``doc_id``; of repeated rows one is kept. Documents without words all stay."""
-    groups = near_duplicate_groups(docs, words, percent)
-    first = groups.filter("n_shingles > 0 and kept").groupBy("component_id").agg(F.min("row_key").alias("row_key"))
-    copies = groups.groupBy("row_key").agg(F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n"))
-    empty = copies.filter("n = 0").select("row_key", F.lit(False).alias("repeated"))
-    kept = stored(empty.unionByName(copies.join(first, "row_key").select(
-        "row_key", (F.col("copies") > 1).alias("repeated"))), "kept").withColumnRenamed("row_key", KEY)
+    ``doc_id``; of repeated rows one is kept. Ids may be null or reused.
+    Documents without words all stay."""
+    rows = near_duplicate_groups(docs, words, percent).groupBy("component", "row_key", "doc_id").agg(
+        (F.count(F.lit(1)) > 1).alias("repeated"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "repeated")).alias("first")
+    chosen = rows.filter("component is not null").groupBy("component").agg(first).select("first.row_key", "first.repeated")
+    empty = rows.filter("component is null").select("row_key", F.lit(False).alias("repeated"))
+    kept = stored(empty.unionByName(chosen), "kept").withColumnRenamed("row_key", KEY)
     # a key names all copies of its row; only those few keys need their rows compared
     repeated = stored(kept.filter("repeated").select(KEY), "repeated")
     once = keyed(docs).join(kept.filter("not repeated"), KEY, "left_semi")

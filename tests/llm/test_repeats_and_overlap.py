@@ -91,6 +91,13 @@ def test_near_duplicates(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 7, 9]
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(30)) for x in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (8, texts[4])]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [*zip(texts, [None, None, 7, 7, 8])]
+
+
 def test_a_repeated_row_is_packed_once_and_whole(spark, workdir):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(1, text, len(text)), (1, text, len(text)), (2, "something else", 14), (3, "", 0), (3, "", 0)]
