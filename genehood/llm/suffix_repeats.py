@@ -8,6 +8,10 @@ builds suffix arrays over blocks of passages by the difference-cover method: sor
 triples at two of every three positions, recurse on their names until all differ, then
 merge in the remaining suffixes. Equal strings are neighbours in the array, so comparing
 adjacent prefixes finds them.
+
+A line that many texts hold in different surroundings gives one seed very many passages.
+They are dealt out to several blocks; each then also names its different strings by hash,
+and those named by more than one block are repeated too.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from genehood.llm.word_repeats import compacted_paths, corpus_paths
 
 WIDTH = 200
 SEED = 64
+CROWD = 1000  # passages with the same seed that share a block
 _BLOCK = 1 << 16  # bytes; small enough for a processor's cache
 
 
@@ -108,75 +113,110 @@ def byte_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.astype(np.uint64) + np.uint64(1), at
 
 
+def dealt(different: DataFrame, crowd: int) -> DataFrame:
+    """The paths that may hold a repeated string and no whole copy, dealt out to ``block``;
+    ``split`` says that other blocks have the same seed."""
+    # a seed with one path, or with copied paths only, leaves nothing to find; stored, so
+    # that the join can split a seed with very many paths
+    branches = stored(different.groupBy("seed").agg(F.count(F.lit(1)).alias("_n"), F.min("copies").alias("_least")).filter(
+        "_n > 1 and _least = 1").select("seed", F.ceil(F.col("_n") / crowd).alias("_blocks")), "branches")
+    own = F.xxhash64("seed", F.pmod(F.xxhash64("row_key", "start"), "_blocks"))
+    return different.join(branches, "seed").select(
+        own.alias("block"), "row_key", "start", "edges", "copies", (F.col("_blocks") > 1).alias("split"))
+
+
 def passages(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The bytes of some paths (``seed``, ``row_key``, ``start``, ``edges``, ``copies``)."""
-    lists = wanted.groupBy("row_key").agg(F.collect_list(F.struct("seed", "start", "edges", "copies")).alias("wanted"))
+    """The bytes of some paths (``block``, ``row_key``, ``start``, ``edges``, ``copies``, ``split``)."""
+    lists = wanted.groupBy("row_key").agg(
+        F.collect_list(F.struct("block", "start", "edges", "copies", "split")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, at = text_bytes(batch.column("text"))
             sizes = batch.column("wanted").value_lengths().to_numpy()
             row = np.repeat(np.arange(len(sizes)), sizes)
-            seed, start, edges, copies = batch.column("wanted").flatten().flatten()
+            block, start, edges, copies, split = batch.column("wanted").flatten().flatten()
             size = edges.to_numpy() + width - 1
             own = data[ranges(at[row] + start.to_numpy(), size)]
             ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
             body = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(own)])
-            yield pa.RecordBatch.from_arrays([seed, batch.column("row_key").take(pa.array(row)), start, copies, body],
-                                             ["seed", "row_key", "start", "copies", "body"])
+            yield pa.RecordBatch.from_arrays([block, batch.column("row_key").take(pa.array(row)), start, copies, split, body],
+                                             ["block", "row_key", "start", "copies", "split", "body"])
 
     return docs.select(row_key(), "text").join(lists, "row_key").transform(
-        in_arrow, cut, "seed long, row_key long, start int, copies long, body binary")
+        in_arrow, cut, "block long, row_key long, start int, copies long, split boolean, body binary")
 
 
 def branching_spans(found: DataFrame, width: int) -> DataFrame:
     """Repeated spans (``row_key``, ``start``, ``end``) of passages that have no whole copy."""
 
-    def spans(rows: pa.Table) -> pa.RecordBatch:
+    names = ["row_key", "start", "end", "string"]
+
+    def spans(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         data, at = text_bytes(rows.column("body"))
         copies = rows.column("copies").to_numpy()
         start = repeated_starts(data, at, copies, width)
+        split = np.flatnonzero(rows.column("split").to_numpy())
+        if len(split):
+            yield from strings(rows, data, at, split, start)
         row = np.searchsorted(at, start, side="right") - 1
         start, row = start[copies[row] == 1], row[copies[row] == 1]
         new = np.ones(len(start) + 1, bool)  # neighbours in a passage are one span
         new[1:-1] = (start[1:] != start[:-1] + 1) | (row[1:] != row[:-1])
         first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
         base = rows.column("start").to_numpy()[row[first]] - at[row[first]]
-        return pa.RecordBatch.from_arrays(
+        yield pa.RecordBatch.from_arrays(
             [rows.column("row_key").combine_chunks().take(pa.array(row[first])), pa.array(start[first] + base, pa.int32()),
-             pa.array(start[last] + base + width, pa.int32())], ["row_key", "start", "end"])
+             pa.array(start[last] + base + width, pa.int32()), pa.nulls(len(first), pa.int64())], names)
+
+    def strings(rows: pa.Table, data: np.ndarray, at: np.ndarray, split: np.ndarray,
+                repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The different strings of split seeds; those repeated in the block need no place."""
+        n = np.diff(at)[split] - width + 1
+        begin, row = ranges(at[split], n), np.repeat(split, n)
+        string = window_hashes(prefix_sums(data.astype(np.uint64) + np.uint64(1)), width)[begin].view(np.int64)
+        settled = np.isin(begin, repeated)
+        known = np.unique(string[settled])
+        none = pa.nulls(len(known), pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(known), pa.int64()), none, none, pa.array(known)], names)
+        begin, row, string = begin[~settled], row[~settled], string[~settled]
+        start = rows.column("start").to_numpy()[row] + begin - at[row]
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("row_key").combine_chunks().take(pa.array(row)), pa.array(start, pa.int32()),
+             pa.array(start + width, pa.int32()), pa.array(string)], names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last = [], None
-        for batch in batches:  # sorted by seed; a block ends between two seeds
+        for batch in batches:  # sorted by block; small ones share a suffix array
             held.append(batch)
-            before, last = last, batch.column("seed")[-1]
+            before, last = last, batch.column("block")[-1]
             if last == before:
                 continue
             table = pa.Table.from_batches(held)
-            seeds = table.column("seed").to_numpy()
-            first = np.concatenate([[0], np.flatnonzero(seeds[1:] != seeds[:-1]) + 1])
+            blocks = table.column("block").to_numpy()
+            first = np.concatenate([[0], np.flatnonzero(blocks[1:] != blocks[:-1]) + 1])
             sizes = pc.binary_length(table.column("body")).to_numpy()
-            block = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[first] // _BLOCK
-            cuts = [0, *first[1:][block[1:] != block[:-1]]]
+            array = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[first] // _BLOCK
+            cuts = [0, *first[1:][array[1:] != array[:-1]]]
             for start, end in zip(cuts[:-1], cuts[1:]):
-                yield spans(table.slice(start, end - start))
+                yield from spans(table.slice(start, end - start))
             held = table.slice(cuts[-1]).to_batches()
         if held:
-            yield spans(pa.Table.from_batches(held))
+            yield from spans(pa.Table.from_batches(held))
 
-    return found.repartition("seed").sortWithinPartitions("seed").transform(
-        in_arrow, search, "row_key long, start int, end int")
+    arrays = stored(found.repartition("block").sortWithinPartitions("block").transform(
+        in_arrow, search, "row_key long, start int, end int, string long"), "arrays")
+    across = stored(arrays.filter("string is not null").groupBy("string").agg(F.count(F.lit(1)).alias("_n"))
+                          .filter("_n > 1").select("string"), "across")
+    single = arrays.filter("row_key is not null").join(across, "string", "left_semi")
+    return arrays.filter("string is null").unionByName(single.select(*arrays.columns)).drop("string")
 
 
-def repeated_byte_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED) -> DataFrame:
+def repeated_byte_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED, crowd: int = CROWD) -> DataFrame:
     """``row_key`` and ``spans`` (``start``, ``end`` in bytes, may overlap) of repeated strings."""
     marked, one_of_each = compacted_paths(corpus_paths(docs, width, seed, byte_units))
     different = stored(one_of_each, "different")
-    # a seed with one path, or with copied paths only, leaves nothing to find
-    branches = different.groupBy("seed").agg(F.count(F.lit(1)).alias("_n"), F.min("copies").alias("_least")).filter(
-        "_n > 1 and _least = 1").select("seed")
-    branching = branching_spans(passages(docs, different.join(branches, "seed", "left_semi"), width), width)
+    branching = branching_spans(passages(docs, dealt(different, crowd), width), width)
     whole = marked.filter("copies > 1").select(
         "row_key", "start", (F.col("start") + F.col("edges") + width - 1).alias("end"))
     return whole.unionByName(branching).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from genehood.llm import decontamination, fingerprints, near_duplicates, suffix_repeats, toxicity, word_repeats
+from genehood.llm.storage import row_key
 from genehood.llm.tokens import Encoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, spans int, row_key string, score string"
@@ -73,6 +74,25 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
     assert got == {i: (sum(gone[i]), sum(b and not a for a, b in pairwise([False, *gone[i]]))) for i in range(len(texts))}
 
 
+def test_a_line_in_many_surroundings_is_dealt_out_exactly(spark):
+    pick = random.Random(7)
+    line = "".join(pick.choices("abcdefgh", k=260))
+    texts = []
+    for i in range(60):  # 190 bytes repeat nothing by themselves, but some neighbours do
+        part = line[:190] if i % 3 else line[i // 3:]
+        texts.append("".join(pick.choices("xyz", k=150)) + pick.choice(["", "same end " * 2]) + part
+                     + pick.choice(["", "one more of the same"]) + "".join(pick.choices("xyz", k=150)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = repeated([t.encode() for t in texts], 200)
+    spans = {r.row_key: r.spans for r in suffix_repeats.repeated_byte_spans(docs, crowd=5).collect()}
+    for r in docs.select("doc_id", row_key()).collect():
+        own = {i for start, end in spans.get(r.row_key, []) for i in range(start, end)}
+        assert own == {i for i, g in enumerate(gone[r.doc_id]) if g}
+    paths = spark.range(20_000).selectExpr("7L seed", "id row_key", "0 start", "9 edges", "1L copies")
+    sizes = [r["count"] for r in suffix_repeats.dealt(paths, 1000).groupBy("block").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1200
+
+
 def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(0)
     for _ in range(500):
