@@ -47,32 +47,34 @@ class Lexicon:
 
     def __post_init__(self) -> None:
         for term in self.weights:
-            if term.endswith("$") and len(term) > 5:
+            if term.endswith("$") and len(term) > 4:
                 node = self.trie
                 for letter in term[:-1]:
                     node = node.setdefault(letter, {})
                 node[END] = self.weights[term]
 
     def misspelled(self, word: str) -> float:
-        """The weight of a whole-word term one edit away that begins with the same letter."""
-        if len(word) < 4 or word[0] not in self.trie:
+        """The largest weight of the whole-word terms at most one edit away."""
+        if len(word) < 3:
             return 0.0
-        best = 0.0
-        # a state of the automaton: the edits needed to read the trie's path against each
-        # start of the word; it dies when all are over one
-        states = [(self.trie[word[0]], [1, *range(len(word))])]
-        while states:
-            node, edits = states.pop()
-            for letter, after in node.items():
-                if letter == END:
-                    if edits[-1] <= 1:
-                        best = max(best, after)
-                    continue
-                row = [edits[0] + 1]
-                for i, own in enumerate(word):
-                    row.append(min(edits[i] + (own != letter), edits[i + 1] + 1, row[i] + 1))
-                if min(row) <= 1:
-                    states.append((after, row))
+        best, node = 0.0, self.trie
+        # a state of the automaton: a trie node and the letters still to be read. Without an
+        # edit there is one, on the word's own path; after the edit all letters must match
+        for i in range(len(word) + 1):
+            children = [after for letter, after in node.items() if letter != END]
+            states = [(after, word[i:]) for after in children]  # a letter is missing
+            if i < len(word):
+                states += [(after, word[i + 1:]) for after in [node, *children]]  # one too many, or another one
+            for state, rest in states:
+                for letter in rest:
+                    state = state.get(letter)
+                    if state is None:
+                        break
+                else:
+                    best = max(best, state.get(END, 0.0))
+            node = node.get(word[i]) if i < len(word) else None
+            if node is None:
+                break
         return best
 
     def weight(self, word: str, is_clean: bool) -> float:

@@ -192,6 +192,17 @@ def test_toxicity_learns_terms_and_typos(spark):
     assert toxicity.without_toxic(docs, marks).columns == docs.columns
 
 
+def test_every_single_typo_matches_its_term():
+    # the terms and their misspellings are made up for this test
+    lexicon = toxicity.Lexicon({"dreadful$": 4.0, "grim$": 4.0}, np.zeros(0, np.uint64))
+    for term in ("dreadful", "grim"):
+        for i in range(len(term) + 1):
+            typos = {term[:i] + "z" + term[i:], term[:i] + "z" + term[i + 1:], term[:i] + term[i + 1:]} - {term}
+            assert all(lexicon.weight(typo, False) == 2 for typo in typos)
+            assert not any(lexicon.weight(typo, True) for typo in typos)
+    assert not any(lexicon.weight(word, False) for word in ("drxadfxl", "gr", "gxxm", "rgim", "grimmer"))
+
+
 @pytest.mark.parametrize("job", [word_repeats.kept_word_digests, suffix_repeats.kept_byte_digests,
                                  near_duplicates.near_duplicate_groups, fingerprints.fingerprint_robustness])
 def test_empty_tables(spark, job):
