@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genehood.llm import (decontamination, fingerprints, near_duplicates, packing, sharding, suffix_repeats, token_files,
-                          toxicity, word_repeats)
+from genehood.llm import (decontamination, fingerprints, line_repeats, near_duplicates, packing, sharding, suffix_repeats,
+                          token_files, toxicity, word_repeats)
 from genehood.llm.storage import scratch_path
 from genehood.llm.tokens import tokenizer_json
 from genehood.sources.tables import read_table
@@ -67,3 +67,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of all documents without strings of 200 bytes that occur more than once."""
     return suffix_repeats.kept_byte_digests(documents(spark, tables_dir), 200)
+
+
+def texts_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents without lines that at least three of them hold."""
+    return line_repeats.kept_line_digests(documents(spark, tables_dir), 20, 3)
