@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from genehood.llm.storage import KEY, in_arrow, keyed, row_key, stored
 from genehood.llm.text_arrays import ALPHANUMERIC, LOWER_CASE, Words, ranges, slices
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 QUERY_BLOCK_CHARS = 4 << 20
 
 

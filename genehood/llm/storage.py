@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -31,15 +33,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the machine, where the C library can do that."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def in_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with batches bounded by bytes, since 10,000 texts may be very long.
 
     The bound is a setting of the session; one that differs from Spark's default stays.
+    Python processes serve one task after another, so each task gives its memory back.
     """
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            give_back_memory()
+
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if df.sparkSession.conf.get(setting) == "67108864b":
         df.sparkSession.conf.set(setting, ARROW_BYTES)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(tidy, schema)
 
 
 def shuffle_width(spark: SparkSession) -> int:
