@@ -10,8 +10,10 @@ merge in the remaining suffixes. Equal strings are neighbours in the array, so c
 adjacent prefixes finds them.
 
 A line that many texts hold in different surroundings gives one seed very many passages.
-They are dealt out to several blocks; each then also names its different strings by hash,
-and those named by more than one block are repeated too.
+These are cut into pieces, and the piece's core, nearly as long as the strings that share
+it, takes the seed's place; most pieces are then alone. Where copies are so many that even
+a core is crowded, its pieces are dealt out to several blocks. Each block then also names
+its different strings by hash, and those named by more than one are repeated too.
 """
 
 from __future__ import annotations
@@ -26,12 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genehood.llm.storage import in_arrow, row_key, stored
-from genehood.llm.text_arrays import prefix_sums, ranges, slices, text_bytes, window_hashes
+from genehood.llm.text_arrays import mix, prefix_sums, range_hashes, ranges, slices, text_bytes, window_hashes
 from genehood.llm.word_repeats import compacted_paths, corpus_paths
 
 WIDTH = 200
 SEED = 64
 CROWD = 1000  # passages with the same seed that share a block
+STEP = 17  # places of the seed that share a piece, where a seed is crowded
 _BLOCK = 1 << 16  # bytes; small enough for a processor's cache
 
 
@@ -113,38 +116,79 @@ def byte_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.astype(np.uint64) + np.uint64(1), at
 
 
-def dealt(different: DataFrame, crowd: int) -> DataFrame:
-    """The paths that may hold a repeated string and no whole copy, dealt out to ``block``;
-    ``split`` says that other blocks have the same seed."""
+def narrowed(sums: np.ndarray, seed: np.ndarray, start: np.ndarray, edges: np.ndarray, width: int,
+             seed_width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Paths cut into pieces whose strings hold their seed at about the same place.
+
+    All strings of a piece share a core of nearly their whole length. Equal strings are in
+    pieces with equal cores, so the hash of the core replaces the seed. Returns the number of
+    the path, the core's hash, start and edges of each piece.
+    """
+    places = width - seed_width + 1
+    inside = start[:, None] + np.arange(places)
+    found = range_hashes(sums, inside, inside + seed_width).view(np.int64) == seed[:, None]
+    at = start + found.argmax(axis=1)
+    highest, lowest = at - start, at - start - edges + 1  # where the first and last string have the seed
+    n = highest // STEP - lowest // STEP + 1
+    path = np.repeat(np.arange(len(start)), n)
+    step = ranges(lowest // STEP, n)
+    first = at[path] - np.minimum(highest[path], step * STEP + STEP - 1)
+    last = at[path] - np.maximum(lowest[path], step * STEP)
+    core = at[path] - step * STEP
+    key = mix(range_hashes(sums, core, core + width - STEP + 1) + step.astype(np.uint64)).view(np.int64)
+    return path, key, first, last - first + 1
+
+
+def passages(docs: DataFrame, different: DataFrame, width: int, seed_width: int, crowd: int) -> DataFrame:
+    """The bytes of the paths that may hold a repeated string and no whole copy: ``key``,
+    ``row_key``, ``start``, ``copies``, ``body``.
+
+    Strings that are equal lie under the same key: their seed, or where more than ``crowd``
+    paths have it, the core of a piece.
+    """
     # a seed with one path, or with copied paths only, leaves nothing to find; stored, so
     # that the join can split a seed with very many paths
     branches = stored(different.groupBy("seed").agg(F.count(F.lit(1)).alias("_n"), F.min("copies").alias("_least")).filter(
-        "_n > 1 and _least = 1").select("seed", F.ceil(F.col("_n") / crowd).alias("_blocks")), "branches")
-    own = F.xxhash64("seed", F.pmod(F.xxhash64("row_key", "start"), "_blocks"))
-    return different.join(branches, "seed").select(
-        own.alias("block"), "row_key", "start", "edges", "copies", (F.col("_blocks") > 1).alias("split"))
-
-
-def passages(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The bytes of some paths (``block``, ``row_key``, ``start``, ``edges``, ``copies``, ``split``)."""
-    lists = wanted.groupBy("row_key").agg(
-        F.collect_list(F.struct("block", "start", "edges", "copies", "split")).alias("wanted"))
+        "_n > 1 and _least = 1").select("seed", (F.col("_n") > crowd).alias("crowded")), "branches")
+    lists = different.join(branches, "seed").groupBy("row_key").agg(
+        F.collect_list(F.struct("seed", "start", "edges", "copies", "crowded")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, at = text_bytes(batch.column("text"))
             sizes = batch.column("wanted").value_lengths().to_numpy()
             row = np.repeat(np.arange(len(sizes)), sizes)
-            block, start, edges, copies, split = batch.column("wanted").flatten().flatten()
-            size = edges.to_numpy() + width - 1
-            own = data[ranges(at[row] + start.to_numpy(), size)]
+            key, start, edges, copies, crowded = (
+                c.to_numpy(zero_copy_only=False) for c in batch.column("wanted").flatten().flatten())
+            start = start + at[row]
+            if crowded.any():
+                many = np.flatnonzero(crowded)
+                sums = prefix_sums(data.astype(np.uint64) + np.uint64(1))
+                path, *pieces = narrowed(sums, key[many], start[many], edges[many], width, seed_width)
+                which = np.concatenate([np.flatnonzero(~crowded), many[path]])
+                key, start, edges = (np.concatenate([a[~crowded], b]) for a, b in zip((key, start, edges), pieces))
+                row, copies = row[which], copies[which]
+            size = edges + width - 1
+            own = data[ranges(start, size)]
             ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
             body = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(own)])
-            yield pa.RecordBatch.from_arrays([block, batch.column("row_key").take(pa.array(row)), start, copies, split, body],
-                                             ["block", "row_key", "start", "copies", "split", "body"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key), batch.column("row_key").take(pa.array(row)), pa.array(start - at[row], pa.int32()),
+                 pa.array(copies), body], ["key", "row_key", "start", "copies", "body"])
 
     return docs.select(row_key(), "text").join(lists, "row_key").transform(
-        in_arrow, cut, "block long, row_key long, start int, copies long, split boolean, body binary")
+        in_arrow, cut, "key long, row_key long, start int, copies long, body binary")
+
+
+def dealt(found: DataFrame, crowd: int) -> DataFrame:
+    """Passages dealt out to ``block`` by their keys; ``split`` says that other blocks have the
+    same key. Those alone with their key are left out."""
+    found = stored(found, "passages")
+    keys = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("copies").alias("_least")).filter(
+        "_n > 1 and _least = 1").select("key", F.ceil(F.col("_n") / crowd).alias("_blocks")), "keys")
+    own = F.xxhash64("key", F.pmod(F.xxhash64("row_key", "start"), "_blocks"))
+    return found.join(keys, "key").select(
+        own.alias("block"), "row_key", "start", "copies", (F.col("_blocks") > 1).alias("split"), "body")
 
 
 def branching_spans(found: DataFrame, width: int) -> DataFrame:
@@ -216,7 +260,7 @@ def repeated_byte_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED, c
     """``row_key`` and ``spans`` (``start``, ``end`` in bytes, may overlap) of repeated strings."""
     marked, one_of_each = compacted_paths(corpus_paths(docs, width, seed, byte_units))
     different = stored(one_of_each, "different")
-    branching = branching_spans(passages(docs, dealt(different, crowd), width), width)
+    branching = branching_spans(dealt(passages(docs, different, width, seed, crowd), crowd), width)
     whole = marked.filter("copies > 1").select(
         "row_key", "start", (F.col("start") + F.col("edges") + width - 1).alias("end"))
     return whole.unionByName(branching).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

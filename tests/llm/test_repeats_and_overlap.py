@@ -88,7 +88,7 @@ def test_a_line_in_many_surroundings_is_dealt_out_exactly(spark):
     for r in docs.select("doc_id", row_key()).collect():
         own = {i for start, end in spans.get(r.row_key, []) for i in range(start, end)}
         assert own == {i for i, g in enumerate(gone[r.doc_id]) if g}
-    paths = spark.range(20_000).selectExpr("7L seed", "id row_key", "0 start", "9 edges", "1L copies")
+    paths = spark.range(20_000).selectExpr("7L key", "id row_key", "0 start", "1L copies", "binary('x') body")
     sizes = [r["count"] for r in suffix_repeats.dealt(paths, 1000).groupBy("block").count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 1200
 
