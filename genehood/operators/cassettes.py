@@ -266,3 +266,28 @@ def architecture_counts(table: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cassettes"),
         F.avg("span").alias("mean_span"),
         F.min("full_id").alias("example_id"))
+
+
+def recurring_orders(genes: DataFrame, n: int = 5, least: int = 2, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Three successive hit genes of a cassette that are found in at least ``least`` cassettes.
+
+    The strand a contig was read from is chance, so an order and its reverse are the same:
+    ``gene_1`` is the end whose name comes first. Each gene tells its neighbours its profile,
+    so long cassettes are never gathered. Returns also ``occurrences``, ``cassettes`` and
+    ``samples``.
+    """
+    chained = chain_genes(genes, n, block)
+    after, before = (F.when(F.abs(F.col(other) - F.col("gene_id")) <= n, F.col(other)) for other in ("next_gene", "prev_gene"))
+    told = F.array(*(F.struct(at.alias("at"), F.lit(side).alias("side"))
+                     for side, at in enumerate((after, F.col("gene_id"), before), 1)))
+    rows = chained.select("sample_contig", "chain_start", "query_name", F.inline(told)).filter("at is not null")
+    by_side = [F.max(F.when(F.col("side") == i, F.col("query_name"))).alias(f"_{i}") for i in (1, 2, 3)]
+    triples = (rows.groupBy("sample_contig", "chain_start", "at").agg(F.count(F.lit(1)).alias("_n"), *by_side).filter("_n = 3")
+                   .withColumns({"gene_1": F.least("_1", "_3"), "gene_2": F.col("_2"), "gene_3": F.greatest("_1", "_3")}))
+    order = ["gene_1", "gene_2", "gene_3"]
+    per_cassette = triples.groupBy(*order, "sample_contig", "chain_start").agg(F.count(F.lit(1)).alias("_n"))
+    per_sample = per_cassette.groupBy(*order, names.sample_of_contig(F.col("sample_contig")).alias("_sample")).agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_cassettes"))
+    return per_sample.groupBy(*order).agg(
+        F.sum("_n").alias("occurrences"), F.sum("_cassettes").alias("cassettes"),
+        F.count(F.lit(1)).alias("samples")).filter(F.col("cassettes") >= least)

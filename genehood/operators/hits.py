@@ -14,13 +14,6 @@ from pyspark.sql.window import Window
 from genehood.functions import names
 from genehood.functions.text import round_half_even
 
-HIT_COLUMNS = [
-    "target_name", "target_accession", "query_name", "query_accession",
-    "eval_full_seq", "score_full_seq", "bias_full_seq",
-    "e_val_best_dom", "score_best_dom", "bias_best_dom",
-    "exp", "reg", "clu", "ov", "env", "dom", "rep", "inc", "target_description",
-]
-
 
 def keyed_hits(hits: DataFrame) -> DataFrame:
     """Hits whose gene name fits, with ``sample_contig``, ``contig_id`` and ``gene_id``."""

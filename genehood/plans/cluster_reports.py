@@ -169,3 +169,9 @@ def cluster_profiles_to(spark: SparkSession, tables_dir: str, membership_path: s
     report = clusters.member_report(members, by_id, cands, cas.describe_cassettes(details))
     sinks.write_csv(report.orderBy("rep_id", "member_id"), f"{out_dir}/member_report")
     return profile
+
+
+def family_cassette_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters whose members sit in or beside cassettes more often than chance would have it."""
+    cands = cas.candidate_genes(_cassette_details(spark, tables_dir))
+    return clusters.cassette_enrichment(_members(spark, tables_dir), cands)

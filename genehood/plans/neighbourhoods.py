@@ -170,3 +170,9 @@ def sample_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .select("sample", "hits", "hit_genes", "contigs",
                             F.coalesce("cassettes", F.lit(0)).alias("cassettes"),
                             F.coalesce("unknown_genes", F.lit(0)).alias("unknown_genes")))
+
+
+def recurring_gene_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of three neighbouring resistance genes found in several cassettes, long contigs included."""
+    found = read_table(spark, tables_dir, "gene_hits").unionByName(read_table(spark, tables_dir, "long_hits"))
+    return cas.recurring_orders(hits.gene_table(hits.keyed_hits(found)), n=5)

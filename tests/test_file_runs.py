@@ -69,7 +69,7 @@ def test_discover_families_from_files(spark, sf001, workdir):
     out = os.path.join(workdir, "out")
     got = families.discover_families_from_files(spark, hit_dir, fasta_dir, out)
     prots = load_fasta_folder(spark, fasta_dir).select("id", "description", "sequence")
-    want, _ = families.discovery_reports(typed, prots, families.DISCOVERY_MIN_CLUSTER)
+    want = families.discover(typed, prots, families.DISCOVERY_MIN_CLUSTER).profile
     assert want.count() > 0
     assert diff(spark_rows(got)[1], spark_rows(want)[1]) == ([], [])
     report = spark.read.option("header", True).option("multiLine", True).csv(os.path.join(out, "member_report"))
