@@ -86,15 +86,14 @@ def cassette_details(genes: DataFrame, n: int = 5, margin: int | None = None,
 
     Columns: ``sample_contig``, ``full_id``, ``first_gene``, ``last_gene``,
     ``n_members``, ``known_gene_ids``, ``member_names`` (sorted), ``slots``
-    (map of position to best profile, score and E-value), ``lo``, ``hi``. Numbers stay
+    (position, best profile, score and E-value of each known gene, in order), ``lo``, ``hi``. Numbers stay
     numbers here; only the drawn tracks render them as text.
     """
     if margin is None:
         margin = n // 2
     if margin < 0:
         raise ValueError("margin must be >= 0")
-    slot = F.struct(F.col("query_name").alias("query_name"),
-                    F.col("score_full_seq").alias("score"),
+    slot = F.struct("gene_id", "query_name", F.col("score_full_seq").alias("score"),
                     F.col("eval_full_seq").alias("evalue"))
     chained = chain_genes(genes, n, block)
     cas = (chained.groupBy("sample_contig", "chain_start").agg(
@@ -104,22 +103,24 @@ def cassette_details(genes: DataFrame, n: int = 5, margin: int | None = None,
                              F.col("min_target_name"))).alias("full_id"),
                 F.array_sort(F.collect_list("gene_id")).alias("known_gene_ids"),
                 F.array_sort(F.collect_list("query_name")).alias("member_names"),
-                F.map_from_entries(F.collect_list(F.struct("gene_id", slot))).alias("slots"))
+                F.array_sort(F.collect_list(slot)).alias("slots"))
            .filter(F.col("n_members") >= 2)
            .withColumnRenamed("chain_start", "first_gene"))
     return (cas.withColumn("lo", F.greatest(F.col("first_gene") - F.lit(margin), F.lit(1)))
                .withColumn("hi", F.col("last_gene") + F.lit(margin)))
 
 
-def _track(positions, slots, cell):
-    """``__(a)__(b)__`` over ``positions``: ``cell`` of each hit gene's slot, ``??`` elsewhere."""
-    cells = F.transform(
-        positions,
-        lambda p: F.concat(F.lit("("),
-                           F.when(F.try_element_at(slots, p).isNull(), F.lit("??"))
-                            .otherwise(cell(F.try_element_at(slots, p))),
-                           F.lit(")")))
-    return F.concat(F.lit("__"), F.array_join(cells, "__"), F.lit("__"))
+def _track(cell):
+    """``__(a)__(b)__`` from ``lo`` to ``hi``: ``cell`` of each known gene, ``??`` elsewhere.
+
+    One pass over the known genes; the gap before each is filled as a whole.
+    """
+    def drawn(slot, i):
+        before = F.when(i > 0, F.get("slots", i - 1)["gene_id"]).otherwise(F.col("lo") - 1)
+        return F.concat(F.repeat(F.lit("(??)__"), slot["gene_id"] - before - 1), F.lit("("), cell(slot), F.lit(")__"))
+
+    rest = F.repeat(F.lit("(??)__"), F.col("hi") - F.col("last_gene"))
+    return F.concat(F.lit("__"), F.array_join(F.transform("slots", drawn), ""), rest)
 
 
 def describe_cassettes(details: DataFrame) -> DataFrame:
@@ -131,12 +132,9 @@ def describe_cassettes(details: DataFrame) -> DataFrame:
                     F.array_except("_positions", "known_gene_ids").alias("unknown_gene_ids"),
                     (F.col("hi") - F.col("lo") + 1).alias("span"),
                     F.array_join("member_names", ",").alias("members"),
-                    _track(F.col("_positions"), F.col("slots"),
-                           lambda e: e["query_name"]).alias("architecture"),
-                    _track(F.col("_positions"), F.col("slots"),
-                           lambda e: py_float_text(e["score"], "nan")).alias("member_scores"),
-                    _track(F.col("_positions"), F.col("slots"),
-                           lambda e: py_float_text(e["evalue"], "nan")).alias("members_evals")))
+                    _track(lambda e: e["query_name"]).alias("architecture"),
+                    _track(lambda e: py_float_text(e["score"], "nan")).alias("member_scores"),
+                    _track(lambda e: py_float_text(e["evalue"], "nan")).alias("members_evals")))
 
 
 def cassettes(genes: DataFrame, n: int = 5, margin: int | None = None,
@@ -209,34 +207,20 @@ def candidate_genes(details: DataFrame, with_claims: bool = False) -> DataFrame:
 def candidate_flanks(details: DataFrame, candidates: DataFrame) -> DataFrame:
     """Nearest known profile left and right of each candidate gene within its cassette.
 
-    Each known gene of a cassette emits the unknown positions up to the next known
-    gene (and the first one also the left margin), so the work is linear in span.
+    A cassette is cut into the gaps between its known genes and at its ends, and each gap
+    emits its positions, so the work is linear in span.
     """
-    known = details.select(
-        "full_id", "lo", "hi", "slots",
-        F.posexplode("known_gene_ids").alias("_i", "left_gene"),
-        F.col("known_gene_ids"))
-    known = known.withColumn("right_gene", F.try_element_at("known_gene_ids", F.col("_i") + 2))
-    # positions strictly between this known gene and the next (or up to hi)
-    after_end = F.coalesce(F.col("right_gene") - 1, F.col("hi"))
-    inner = known.select(
-        "full_id", "slots", "left_gene", "right_gene",
-        F.explode(F.when(after_end >= F.col("left_gene") + 1,
-                         F.sequence(F.col("left_gene") + 1, after_end))
-                   .otherwise(F.array().cast("array<int>"))).alias("gene_id"))
-    first = known.filter(F.col("_i") == 0).select(
-        "full_id", "slots", F.lit(None).cast("int").alias("left_gene"),
-        F.col("left_gene").alias("right_gene"),
-        F.explode(F.when(F.col("left_gene") - 1 >= F.col("lo"),
-                         F.sequence(F.col("lo"), F.col("left_gene") - 1))
-                   .otherwise(F.array().cast("array<int>"))).alias("gene_id"))
-    flanks = inner.unionByName(first)
+    none = F.array(F.lit(None))
+    gaps = F.zip_with(F.concat(none, "slots"), F.concat("slots", none),
+                      lambda left, right: F.struct(left.alias("left"), right.alias("right")))
+    ends = details.select("full_id", "lo", "hi", F.inline(gaps))
+    first = F.coalesce(F.col("left.gene_id") + 1, F.col("lo"))
+    last = F.coalesce(F.col("right.gene_id") - 1, F.col("hi"))
+    flanks = ends.filter(first <= last).select("full_id", "left", "right", F.explode(F.sequence(first, last)).alias("gene_id"))
     flanks = flanks.select(
         F.col("full_id").alias("cassette_representing_gene"), "gene_id",
-        F.try_element_at("slots", F.col("left_gene"))["query_name"].alias("left_profile"),
-        (F.col("gene_id") - F.col("left_gene")).alias("left_distance"),
-        F.try_element_at("slots", F.col("right_gene"))["query_name"].alias("right_profile"),
-        (F.col("right_gene") - F.col("gene_id")).alias("right_distance"))
+        F.col("left.query_name").alias("left_profile"), (F.col("gene_id") - F.col("left.gene_id")).alias("left_distance"),
+        F.col("right.query_name").alias("right_profile"), (F.col("right.gene_id") - F.col("gene_id")).alias("right_distance"))
     return (candidates.select("unknown_gene", "cassette_representing_gene", "gene_id")
                       .join(flanks, ["cassette_representing_gene", "gene_id"])
                       .select("unknown_gene", "cassette_representing_gene", "gene_id",
