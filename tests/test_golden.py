@@ -141,7 +141,7 @@ def test_hit_folder_without_matches_fails(spark, workdir):
     folder = os.path.join(workdir, "none")
     os.makedirs(folder)
     _write(os.path.join(folder, "x.txt"), "nothing\n")
-    with pytest.raises(Exception):
+    with pytest.raises(FileNotFoundError):
         load_hit_folder(spark, folder, "tbl")
 
 
