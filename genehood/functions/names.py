@@ -57,6 +57,12 @@ def sample_of_contig(sample_contig: Column) -> Column:
     return F.left(sample_contig, F.length(sample_contig) - F.length(tail) - 5)
 
 
+def sample_of_gene(name: Column) -> Column:
+    """Sample part of a gene name: all before its last ``_ctg_``."""
+    tail = F.substring_index(name, "_ctg_", -1)
+    return F.left(name, F.length(name) - F.length(tail) - 5)
+
+
 def _fitting_parts(name: Column) -> tuple[Column, Column, Column]:
     """``(sample_contig, contig token, gene token)`` of a name known to fit the pattern.
 

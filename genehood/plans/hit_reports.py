@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genehood.operators import contigs, hits
+from genehood.operators import contigs, hits, samples
 from genehood.sources import sinks
 from genehood.sources.tables import read_table
 
@@ -141,3 +141,9 @@ def top_samples_per_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_profile_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample and profile, genes whose best hit is that profile."""
     return hits.sample_profile_matrix(_hits(spark, tables_dir))
+
+
+def compare_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike every two samples are in the make-up of their resistance genes."""
+    every = _hits(spark, tables_dir).unionByName(read_table(spark, tables_dir, "long_hits"))
+    return samples.sample_likeness(hits.sample_profile_matrix(every))

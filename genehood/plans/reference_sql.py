@@ -268,6 +268,19 @@ SELECT sample, query_name, count(*) AS genes,
        count(*) / sum(count(*)) OVER (PARTITION BY sample) AS share
 FROM genes GROUP BY sample, query_name"""
 
+COMPARE_SAMPLES = "WITH " + _GENES.replace(
+    "FROM gene_hits", "FROM (SELECT * FROM gene_hits UNION ALL SELECT * FROM long_hits)") + """,
+shares AS (
+    SELECT sample, query_name, count(*) / sum(count(*)) OVER (PARTITION BY sample) AS share
+    FROM genes GROUP BY sample, query_name),
+samples AS (SELECT DISTINCT sample FROM shares)
+SELECT a.sample AS sample_a, b.sample AS sample_b, count(y.share) AS shared_profiles,
+       coalesce(sum(least(x.share, y.share)) FILTER (y.share IS NOT NULL), 0) AS similarity
+FROM samples a JOIN samples b ON a.sample < b.sample
+JOIN shares x ON x.sample = a.sample
+LEFT JOIN shares y ON y.sample = b.sample AND y.query_name = x.query_name
+GROUP BY 1, 2"""
+
 CONTIG_LAST_GENE = f"""
 SELECT regexp_extract(id, {_PAT}, 1) || '_ctg_' || regexp_extract(id, {_PAT}, 2) AS sample_contig,
        max(CAST(regexp_extract(id, {_PAT}, 3) AS INTEGER)) AS last_gene,
@@ -492,6 +505,7 @@ REFERENCE_SQL = {
     "late_files": LATE_FILES,
     "top_samples_per_profile": TOP_SAMPLES_PER_PROFILE,
     "sample_profile_matrix": SAMPLE_PROFILE_MATRIX,
+    "compare_samples": COMPARE_SAMPLES,
     "contig_last_gene": CONTIG_LAST_GENE,
     "fasta_annotations": FASTA_ANNOTATIONS,
     "pull_sequences": PULL_SEQUENCES,
