@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genehood.operators import cassettes as cas
-from genehood.operators import clusters, hits, proteins
+from genehood.operators import clusters, family_models, hits, proteins
 from genehood.session import cut_lineage
 from genehood.sources import sinks
 from genehood.sources.tables import read_table
@@ -175,3 +175,13 @@ def family_cassette_enrichment(spark: SparkSession, tables_dir: str) -> DataFram
     """Clusters whose members sit in or beside cassettes more often than chance would have it."""
     cands = cas.candidate_genes(_cassette_details(spark, tables_dir))
     return clusters.cassette_enrichment(_members(spark, tables_dir), cands)
+
+
+def family_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consensus letter and its support at every position of each big cluster's representative."""
+    return family_models.consensus(_members(spark, tables_dir), _proteins(spark, tables_dir), MIN_CLUSTER_SIZE)
+
+
+def search_family_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proteins that fit the position-by-position model of a big cluster, also those outside it."""
+    return family_models.search(_members(spark, tables_dir), _proteins(spark, tables_dir), MIN_CLUSTER_SIZE)
