@@ -31,8 +31,7 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document, cut along a curve through language, source and length."""
-    dimensions = {"lang": sharding.text_rank("lang"), "source": sharding.text_rank("source"),
-                  "length": F.col("n_chars")}
+    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "length": F.col("n_chars")}
     placed = sharding.assign_shards(documents(spark, tables_dir), dimensions, 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")

@@ -15,26 +15,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from genehood.llm.storage import numbered, text_or_empty
+from genehood.llm.storage import numbered, stored, text_or_empty
 
 BITS = 4
 
 
-def text_rank(column: str) -> Column:
-    """A number that orders texts by their first six bytes."""
-    return F.conv(F.substring(F.rpad(F.hex(F.col(column)), 12, "0"), 1, 12), 16, 10).cast("long")
+def text_cuts(df: DataFrame, value: Column, bits: int = BITS) -> list[str]:
+    """The texts, fewer than ``2**bits``, at which ordered values are cut into cells of similar row counts.
+
+    Whole values are compared, and rows per distinct value are counted first, so a value
+    with a large share of all rows is one row here.
+    """
+    counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).filter("value is not null")
+    ordered = stored(counts.orderBy("value").withColumn("part", F.spark_partition_id()), "values")
+    # one row per partition
+    parts = ordered.groupBy("part").agg(F.sum("n").alias("_n")).select(
+        "part", (F.sum("_n").over(W.orderBy("part")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(W.partitionBy()).alias("_all"))
+    within = F.sum("n").over(W.partitionBy("part").orderBy("value")) - F.col("n")
+    cells = ordered.join(parts.hint("broadcast"), "part").select(
+        "value", F.floor((F.col("_before") + within) * 2 ** bits / F.col("_all")).alias("cell"))
+    return sorted(r["cut"] for r in cells.filter("cell > 0").groupBy("cell").agg(F.min("value").alias("cut")).collect())
 
 
 def quantised(df: DataFrame, dimensions: dict[str, Column], bits: int = BITS) -> DataFrame:
-    """``df`` with each dimension as a cell number below ``2**bits``; nulls go to cell 0."""
-    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    cuts = df.agg(*[F.percentile_approx(value, shares, 10_000).alias(name)
-                    for name, value in dimensions.items()]).first()
-    df = df.withColumns({f"_{name}": value for name, value in dimensions.items()})
-    for name in dimensions:
-        above = [F.when(F.col(f"_{name}") > cut, 1).otherwise(0) for cut in sorted(set(cuts[name] or []))]
-        df = df.withColumn(name, reduce(lambda a, b: a + b, above, F.lit(0)))
-    return df.drop(*[f"_{name}" for name in dimensions])
+    """``df`` with each dimension, a number or text, as a cell number below ``2**bits``; nulls go to cell 0."""
+    texts = {f.name for f in df.select(*[v.alias(n) for n, v in dimensions.items()]).schema if f.dataType.typeName() == "string"}
+    reached = {name: [value >= F.lit(cut) for cut in text_cuts(df, value, bits)]
+               for name, value in dimensions.items() if name in texts}
+    numbers = {name: value for name, value in dimensions.items() if name not in texts}
+    if numbers:
+        shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
+        cuts = df.agg(*[F.percentile_approx(value, shares, 10_000).alias(name) for name, value in numbers.items()]).first()
+        reached |= {name: [value > F.lit(cut) for cut in sorted(set(cuts[name] or []))] for name, value in numbers.items()}
+    return df.withColumns({name: reduce(lambda a, b: a + b, [F.when(above, 1).otherwise(0) for above in reached[name]], F.lit(0))
+                           for name in dimensions})
 
 
 def hilbert_index(cells: DataFrame, names: list[str], bits: int = BITS) -> DataFrame:
@@ -62,18 +77,20 @@ def hilbert_index(cells: DataFrame, names: list[str], bits: int = BITS) -> DataF
     return df.withColumn("curve", reduce(lambda a, b: a + b, digits)).drop("_flip", *x)
 
 
-def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int = 40) -> DataFrame:
+def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int = 40, whole: bool = False) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) without its text but with ``size``,
-    ``text_crc32``, ``shard`` and ``slot``.
+    ``text_crc32``, ``shard`` and ``slot``; with ``whole``, all its columns are in ``row`` too.
 
-    ``dimensions`` gives a number for each name. Row counts of shards differ by one at
+    ``dimensions`` gives a number or text for each name. Row counts of shards differ by one at
     most, also where many rows share all their metadata: these are cut at any of them. A
     null text counts as empty. Repeated rows each get a slot; an empty table gives none.
     """
     names = [f"cell_{n}" for n in dimensions]
-    rows = quantised(docs, dict(zip(names, dimensions.values()))).select(
-        "doc_id", *names, (F.octet_length(text_or_empty()).cast("long") + 16).alias("size"),
-        F.crc32(text_or_empty()).alias("text_crc32"))
+    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    rows = docs.select("doc_id", *[value.alias(name) for name, value in zip(names, dimensions.values())],
+                       (F.octet_length(text_or_empty()).cast("long") + 16).alias("size"),
+                       F.crc32(text_or_empty()).alias("text_crc32"), *row)
+    rows = quantised(rows, {name: F.col(name) for name in names})
     placed = numbered(rows, names, ["doc_id", "text_crc32", "size"], "_place")
     # at most 2 ** (BITS * dimensions) cells
     cells = hilbert_index(rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")), names)
@@ -85,14 +102,17 @@ def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int =
     return (placed.join(cells.hint("broadcast"), names)
                   .withColumn("_row", F.col("_before") + F.col("_place"))
                   .withColumn("shard", shard).withColumn("slot", F.col("_row") - first)
-                  .select("doc_id", "size", "text_crc32", F.col("shard").cast("int"), "slot", "curve"))
+                  .select("doc_id", "size", "text_crc32", F.col("shard").cast("int"), "slot", "curve", *(["row"] if whole else [])))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write ``docs`` as one folder per shard, rows in the order of their slots.
+def write_shards(docs: DataFrame, dimensions: dict[str, Column], path: str, shards: int = 40) -> None:
+    """Write ``docs`` as one folder per shard, each row once and in the order of its ``slot``.
 
-    ``doc_id`` must be unique here, since it joins the rows to their places.
+    A shard may take several files, each a run along the curve, so a filter on any of the
+    dimensions skips files by their minimum and maximum. Columns of ``docs`` that are named
+    ``shard`` or ``slot`` are replaced.
     """
-    (docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
-         .repartition("shard").sortWithinPartitions("shard", "slot")
-         .write.partitionBy("shard").parquet(path))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    (assign_shards(docs, dimensions, shards, whole=True).select("shard", "slot", *own)
+        .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        .write.partitionBy("shard").parquet(path))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import product
+from zlib import crc32
 
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def test_shards_are_even_gapless_and_hold_every_row(spark):
     rows = [(i, "same" if i % 3 else None if i % 2 else "é" * i, "en" if i % 3 else None, 5) for i in range(200)]
     rows += rows[:7]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, curve int")
-    out = sharding.assign_shards(docs, {"lang": sharding.text_rank("lang"), "n": F.length("text")}, 40).collect()
+    out = sharding.assign_shards(docs, {"lang": F.col("lang"), "n": F.length("text")}, 40).collect()
     assert sorted(r.doc_id for r in out) == sorted(r[0] for r in rows)
     shards = {}
     for r in out:
@@ -74,4 +76,29 @@ def test_shards_are_even_gapless_and_hold_every_row(spark):
 
 def test_sharding_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
-    assert sharding.assign_shards(docs, {"lang": sharding.text_rank("lang")}).count() == 0
+    assert sharding.assign_shards(docs, {"lang": F.col("lang")}).count() == 0
+
+
+def test_sizes_and_checksums_of_shard_rows(spark):
+    rows = [(1, "é" * 3), (2, None), (3, ""), (4, "plain"), (4, "plain"), (None, "😀")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sharding.assign_shards(docs, {"id": F.col("doc_id")}, 3).select("doc_id", "size", "text_crc32").collect()
+    want = [(i, len((t or "").encode()) + 16, crc32((t or "").encode())) for i, t in rows]
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
+def test_written_shards_keep_every_row_and_let_filters_skip_files(spark, workdir):
+    sources = [f"source_{i:02d}" for i in range(40)]  # alike in their first letters
+    rows = [(i, "text", sources[i * 7 % 40], i * 31 % 1000, "own") for i in range(4000)]
+    rows += rows[:3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, year int, Slot string")
+    path = f"{workdir}/shards"
+    sharding.write_shards(docs, {"source": F.col("source"), "year": F.col("year")}, path)
+    back = spark.read.parquet(path)
+    assert Counter(map(tuple, back.select("doc_id", "text", "source", "year").collect())) == Counter(r[:4] for r in rows)
+    slots = back.groupBy("shard").agg(F.count_distinct("slot").alias("n"), F.count("*").alias("rows"), F.max("slot").alias("top"))
+    assert all(r.n == r.rows == r.top + 1 for r in slots.collect())
+    files = back.groupBy(F.input_file_name()).agg(F.min("source"), F.max("source"), F.min("year"), F.max("year")).collect()
+    assert len(files) >= 40
+    assert sum(r[1] <= "source_17" <= r[2] for r in files) < len(files) / 2
+    assert sum(r[3] <= 500 <= r[4] for r in files) < len(files) / 2
