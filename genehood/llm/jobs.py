@@ -43,8 +43,9 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of all documents inside passages of 10 words that a benchmark item holds too."""
-    return decontamination.benchmark_hits(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), 10)
+    """Words of all documents inside passages of 10 words that a benchmark item holds too, and
+    how many more items come close, with a word added or taken out."""
+    return decontamination.benchmark_hits(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), 10, 1)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

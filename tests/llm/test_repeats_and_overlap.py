@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -169,6 +171,43 @@ def test_proximity_allows_words_to_shift():
     assert decontamination.find_passages(wanted, *lists, slack=1)[0].tolist() == [1]
 
 
+def test_benchmark_hits_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "QUERY_BLOCK_CHARS", 300)  # several blocks
+    pick = random.Random(5)
+    words = [f"Wé{i}" for i in range(30)]
+    items = {f"i{i}": " ".join(pick.choices(words, k=pick.choice([0, 2, 9, 10, 11, 25]))) for i in range(25)}
+    rows = [(i, " ".join([*pick.choices(words, k=pick.randrange(12)), items[f"i{pick.randrange(25)}"][pick.randrange(9):],
+                          *pick.choices(words, k=pick.randrange(12))])) for i in range(60)]
+    split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    want = {}
+    for i, text in rows:
+        own, hit, named = split.findall(text.replace("W", "w")), set(), set()
+        for name, item in items.items():
+            theirs = split.findall(item.replace("W", "w"))
+            width = min(10, len(theirs))
+            windows = {tuple(theirs[k:k + width]) for k in range(len(theirs) - width + 1)} if width else set()
+            for k in range(len(own) - width + 1):
+                if tuple(own[k:k + width]) in windows:
+                    hit |= set(range(k, k + width))
+                    named.add(name)
+        want[i] = (len(own), len(hit), len(named), sha256(",".join(sorted(named)).encode()).hexdigest(), bool(hit))
+    bench = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    for slack in (0, 1):
+        got = decontamination.benchmark_hits(spark.createDataFrame(rows, "doc_id long, text string"), bench, slack=slack)
+        assert {r.doc_id: tuple(r)[2:7] for r in got.collect()} == want
+
+
+def test_passages_with_an_added_word_come_close(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, item), (2, item.replace("six", "or six")), (3, item.replace("six", "now or so six")),
+                                  (4, item[4:]), (5, "one")], "doc_id long, text string")
+    bench = spark.createDataFrame([("b", item)], "item_id string, text string")
+    got = {r.doc_id: (r.contaminated, r.n_near) for r in decontamination.benchmark_hits(docs, bench, slack=1).collect()}
+    assert got == {1: (True, 0), 2: (False, 1), 3: (False, 0), 4: (False, 0), 5: (False, 0)}
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, bench, slack=1).collect()) == [3, 4, 5]
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()) == [2, 3, 4, 5]
+
+
 def test_fingerprints(docs, texts):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_robustness(docs).collect()}
     assert len(rows) == len(texts)
