@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from genehood.functions.statistics import draw_tail
 from genehood.operators import cassettes, clustering, clusters, similarity
+from genehood.operators.seeds import copied_pairs
 
 LETTERS = "ACDEFGHIKLMNPQRSTVWY"
 
@@ -96,6 +97,24 @@ def test_near_copies_and_fragments_are_found(spark):
     assert got == brute_force({i: s.removesuffix("*") for i, s in seqs.items()}, 0.2, 0.99)
 
 
+@pytest.mark.parametrize("at_once", [3, 2000])
+def test_copies_are_collapsed_without_pairing_them(spark, monkeypatch, at_once):
+    seqs = relatives(random.Random(3)) | {f"run{k}": "A" * k for k in (50, 90, 160)}
+    prots = spark.createDataFrame(list(seqs.items()), "id string, sequence string")
+    whole = {i: s.removesuffix("*") for i, s in seqs.items()}
+    paired = []
+
+    def noted(some, *limits):
+        paired.append(some.agg({"len": "max"}).first()[0] or 0)
+        return copied_pairs(some, *limits)
+
+    monkeypatch.setattr(similarity, "copied_pairs", noted)
+    monkeypatch.setattr(clustering, "AT_ONCE", at_once)
+    got = {r.member_id: r.rep_id for r in clustering.cluster_proteins(prots, 0.2, 0.99).collect()}
+    assert got == greedy(whole, brute_force(whole, 0.2, 0.99))
+    assert max(paired) < 80
+
+
 def test_best_matches(spark):
     seqs = relatives(random.Random(6))
     prots = spark.createDataFrame([*seqs.items(), *list(seqs.items())[:5]], "id string, sequence string")
