@@ -130,6 +130,12 @@ def test_best_matches(spark):
     assert got == want and want
 
 
+def test_similar_pairs_stay_in_their_task(spark):
+    pairs = spark.createDataFrame([(1, "MKTAY", "MKTAY"[:4] + x, f"k{i}", 2) for i, x in enumerate("FYWYH")] + [(2, "MKTAY", "WWWWW", "k9", 1)],
+                                  "nid_a long, res_a string, res_b string, match_b string, n_b long").coalesce(1)
+    assert [tuple(r) for r in similarity.closest(pairs, 0.8, 0.3).collect()] == [(1, -1.0, "k1", 10)]
+
+
 GENES = "sample_contig string, gene_id int, query_name string, score_full_seq double, eval_full_seq double, min_target_name string"
 
 
