@@ -1,8 +1,12 @@
-"""Copies of hits are found by tasks of bounded size."""
+"""Copies of hits are found by tasks of bounded size, and stored without a key of their own."""
 
 from __future__ import annotations
 
+import os
+
 from genehood.operators import hits
+from genehood.streaming import jobs
+from genehood.streaming.common import hit_stream
 
 # made up for the test
 ROWS = [("s_ctg_1_00001", 5.0, "f", 3), ("s_ctg_1_00001", 5.0, "f", 1), ("s_ctg_1_00001", None, "f", 2),
@@ -19,3 +23,12 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     plan = plan[plan.rindex("Initial Plan") if "Initial Plan" in plan else 0:]
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_stored_hits_have_the_columns_of_the_stream(spark, workdir):
+    for i in range(2):
+        spark.createDataFrame(ROWS, SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        jobs.ingest_hits(hit_stream(spark, f"{workdir}/in"), *(os.path.join(workdir, d) for d in ("hits", "bad", "ck")))
+    stored = spark.read.parquet(f"{workdir}/hits").drop("batch")
+    assert stored.columns == ["target_name", "score_full_seq", "source_file", "loaded_at"]
+    assert sorted(map(str, stored.collect())) == sorted(str(r) for r in spark.createDataFrame(list(FIRST), SCHEMA).collect())
