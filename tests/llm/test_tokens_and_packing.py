@@ -106,3 +106,12 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, tokenizer):
 
 def test_packing_an_empty_table(spark, tokenizer):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
+
+
+def test_token_ids_are_packed_without_a_shuffle(spark, tokenizer):
+    docs = spark.createDataFrame([(i, TEXTS[i % len(TEXTS)]) for i in range(200)], "doc_id long, text string").repartition(7)
+    packed = packing.pack_documents(docs, tokenizer, 64, keep_ids=True)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line or "Window" in line and "ids#" in line]
+    places = packed.select("sequence_id", "offset").collect()
+    assert len(set(places)) == len(places) >= 200
