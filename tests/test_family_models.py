@@ -6,6 +6,8 @@ import random
 from collections import Counter, defaultdict
 from math import isclose, log2
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,38 @@ def test_search_scores_equal_plain_sums(made_up):
         assert member == want[key][2]
 
 
+def test_search_in_small_parts_sends_only_what_fits(made_up, monkeypatch):
+    """With one model at a time the rows are the same, and proteins that fit no model leave no pairs."""
+    _, _, member_table, protein_table = made_up
+    want = sorted(tuple(r) for r in family_models.search(member_table, protein_table).collect())
+    found = []
+    fitting = family_models.fitting
+
+    def noted(seqs, models, least):
+        found.append((len(models.number), fitting(seqs, models, least)))
+        return found[-1][1]
+
+    monkeypatch.setattr(family_models, "fitting", noted)
+    monkeypatch.setattr(family_models, "MODELS", 1)
+    assert sorted(tuple(r) for r in family_models.search(member_table, protein_table).collect()) == want
+    assert [n for n, _ in found] == [1, 1, 1]
+    assert sum(rows.count() for _, rows in found) <= len(want)
+
+
+def test_words_shared_by_chance_are_not_compared():
+    """Made-up proteins: one shares a word with the only model but is unlike it elsewhere."""
+    letters = family_models.codes("".join(sorted(LETTERS)))
+    model = "".join(random.Random(5).choices(LETTERS[:10], k=80))
+    laid = pd.DataFrame({"res": [model] * 12, "start": 1, "size": 80})
+    word, _, place = family_models.placed_words(pd.Series([model]))
+    models = family_models.Models(letters)
+    models.add(7, family_models.position_scores(laid, letters, np.full(20, 0.05)).tobytes(), word.tobytes(),
+               place.astype(np.int32).tobytes())
+    models.index()
+    chance = "W" * 40 + model[40:47] + "Y" * 33
+    assert models.met(pd.Series([chance, model[20:], "W" * 30])).tolist() == [[1], [0]]
+
+
 def test_no_families(spark, made_up):
     none = made_up[2].limit(0)
     assert family_models.consensus(none, made_up[3]).collect() == []
